@@ -39,9 +39,22 @@ def sql_files() -> dict[str, Path]:
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 
+class _Parameters(dict):
+    """Placeholder values; ``${SQL_<name>}`` inlines another query's SQL."""
+
+    def __init__(self, cfg: BuildConfig, extra: dict[str, str]):
+        super().__init__(parameters(cfg))
+        self.update(extra)
+        self.cfg = cfg
+        self.extra = extra
+
+    def __missing__(self, key: str) -> str:
+        if key.startswith("SQL_"):
+            return "(\n" + render(key[4:], self.cfg, **self.extra) + "\n)"
+        raise KeyError(key)
+
+
 def render(name: str, cfg: BuildConfig | None = None, **extra: str) -> str:
     """The reference SQL ``name`` with its placeholders filled in."""
     text = sql_files()[name].read_text()
-    params = parameters(cfg or BuildConfig())
-    params.update(extra)
-    return Template(text).substitute(params)
+    return Template(text).substitute(_Parameters(cfg or BuildConfig(), extra))
