@@ -31,6 +31,8 @@ def parameters(cfg: BuildConfig) -> dict[str, str]:
         "GLOBAL_ID_PREFIX": _quote(cfg.global_id_prefix),
         "SYSTEM_PREFIX": _quote(cfg.system_prefix),
         "SOURCE_TAG": _quote(cfg.source_tag),
+        "RELEASE_PROGRAM": "kf",
+        "LIMIT": "1000",
     }
 
 
