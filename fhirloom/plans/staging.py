@@ -56,8 +56,8 @@ def audit_columns(cfg: BuildConfig) -> list:
     ]
 
 
-def stage_consent(access_policy: DataFrame, cfg: BuildConfig) -> DataFrame:
-    """One staging row per policy row, repeats kept."""
+def stage_consent(access_policy: DataFrame, cfg: BuildConfig, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One staging row per policy row, repeats kept; ``keep`` columns ride along at the end."""
     def s(c: str):
         return F.col(c).cast("string")
 
@@ -71,6 +71,7 @@ def stage_consent(access_policy: DataFrame, cfg: BuildConfig) -> DataFrame:
         s("access_description").alias("access_description"),
         s("website").alias("website"),
         *audit_columns(cfg),
+        *keep,
     )
 
 
@@ -82,7 +83,7 @@ def global_id_system(cfg: BuildConfig, study_id):
     return F.concat(F.lit(cfg.global_id_prefix + "/"), study_id)
 
 
-def stage_research_study(study: DataFrame, cfg: BuildConfig) -> DataFrame:
+def stage_research_study(study: DataFrame, cfg: BuildConfig, keep: tuple[str, ...] = ()) -> DataFrame:
     """One staging row per study row with its three derived system URIs.
 
     ``concat`` is NULL when any part is NULL, so a missing short name or
@@ -109,6 +110,7 @@ def stage_research_study(study: DataFrame, cfg: BuildConfig) -> DataFrame:
         F.lit("completed").alias("status"),
         c("do_id").alias("do_id"),
         *audit_columns(cfg),
+        *keep,
     )
 
 
