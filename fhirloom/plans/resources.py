@@ -132,3 +132,10 @@ def check_resource_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checks run on a stored build, so the documents are built only once."""
     stored = build_fhir_resources_job(spark, source_dir)
     return resource_table_checks(stored)
+
+
+def validate_fhir_resources_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fhirloom.operators.validation import validate_resources
+
+    tables = read_resource_inputs(spark, source_dir)
+    return validate_resources(build_resources(tables, config_for(spark)))

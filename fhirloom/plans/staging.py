@@ -156,3 +156,38 @@ def stage_study_external_ids_job(spark: SparkSession, source_dir: str) -> DataFr
 def stage_biosample_as_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_all_as_text(read_source(spark, source_dir, "biosample"))
 
+
+
+def staging_model_checks(access_policy: DataFrame, study: DataFrame, cfg: BuildConfig) -> DataFrame:
+    """The declared checks of both staging models, including one policy per study."""
+    from fhirloom.operators.quality import ModelCheck, model_check_report
+
+    def nn(c: str) -> ModelCheck:
+        return ModelCheck((c,), "not_null")
+
+    def uq(c: str) -> ModelCheck:
+        return ModelCheck((c,), "unique")
+
+    consent_checks = [
+        nn("id"), uq("id"), nn("access_policy_id"), uq("access_policy_id"),
+        nn("data_use_permission"), nn("meta_last_updated"), nn("_source_system"),
+        ModelCheck(("_source_system",), "accepted_values", (cfg.source_tag,)),
+    ]
+    study_checks = [
+        nn("id"), uq("id"), nn("study_code"), nn("title"), nn("description"), nn("status"),
+        nn("access_policy_id"), uq("access_policy_id"),
+    ]
+    return model_check_report(
+        [
+            ("stg_consent", stage_consent(access_policy, cfg), consent_checks),
+            ("stg_research_study", stage_research_study(study, cfg), study_checks),
+        ]
+    )
+
+
+def check_staging_models_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging_model_checks(
+        read_source(spark, source_dir, "access_policy"),
+        read_source(spark, source_dir, "study"),
+        config_for(spark),
+    )
