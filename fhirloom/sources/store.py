@@ -70,3 +70,47 @@ def read_current(
         return None
     df = spark.read.format(fmt).load(path)
     return df.select(*columns) if columns else df
+
+
+BATCHES_SCHEMA = "batch_id long, committed_at timestamp, path string"
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int) -> str | None:
+    """Append one micro-batch to an append-only table, exactly once per batch id.
+
+    The batch is written to a fresh folder and then recorded in the table's
+    batch log. A replayed batch that is already recorded is skipped; one
+    that failed before being recorded is written again to a new folder, and
+    the unrecorded partial folder is never read.
+    """
+    if batch_id in committed_batches(df.sparkSession, root):
+        return None
+    path = f"{root.rstrip('/')}/data/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    entry = df.sparkSession.createDataFrame(
+        [(batch_id, datetime.now(timezone.utc), path)], BATCHES_SCHEMA
+    )
+    entry.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_batches")
+    return path
+
+
+def _batch_log(spark: SparkSession, root: str) -> list:
+    try:
+        log = spark.read.schema(BATCHES_SCHEMA).json(f"{root.rstrip('/')}/_batches")
+        return log.orderBy("committed_at").collect()
+    except AnalysisException:
+        return []
+
+
+def committed_batches(spark: SparkSession, root: str) -> set[int]:
+    return {r["batch_id"] for r in _batch_log(spark, root)}
+
+
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All recorded batches of an append-only table (first record per batch id)."""
+    paths: dict[int, str] = {}
+    for r in _batch_log(spark, root):
+        paths.setdefault(r["batch_id"], r["path"])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths.values())
