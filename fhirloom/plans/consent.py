@@ -93,7 +93,12 @@ def consent_document(cfg: BuildConfig, extra: list[Column] | None = None) -> Col
     return F.struct(*(fields + (extra or [])))
 
 
-def consent_rows(access_policy: DataFrame, harmony: DataFrame, cfg: BuildConfig) -> DataFrame:
+def consent_rows(
+    access_policy: DataFrame,
+    harmony: DataFrame,
+    cfg: BuildConfig,
+    purpose_columns: list[str] = PURPOSE_COLUMNS,
+) -> DataFrame:
     """Staged policies with pooled, sorted extensions and coded purposes.
 
     Extensions are pooled before the coding lookup so that the broadcast
@@ -106,7 +111,7 @@ def consent_rows(access_policy: DataFrame, harmony: DataFrame, cfg: BuildConfig)
         sort_structs_nulls_last(F.col("extension"), ["url", "valueMarkdown", "valueUrl"]),
     )
     codings = codings_by_local_code(harmony)
-    return attach_codings(pooled, codings, PURPOSE_COLUMNS, "purpose", cfg.broadcast_max_rows)
+    return attach_codings(pooled, codings, purpose_columns, "purpose", cfg.broadcast_max_rows)
 
 
 def build_consent(

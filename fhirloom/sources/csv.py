@@ -20,7 +20,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, line_sep: str | None = None) -> str | None:
+def write_csv(
+    df: DataFrame, path: str, line_sep: str | None = None, quote_all: bool = False
+) -> str | None:
     """Write ``df`` as a headed CSV folder, all values as text.
 
     An empty table writes nothing (Spark would still write a header-only
@@ -31,6 +33,8 @@ def write_csv(df: DataFrame, path: str, line_sep: str | None = None) -> str | No
     opts = dict(CSV_OPTIONS, emptyValue="", nullValue="")
     if line_sep:
         opts["lineSep"] = line_sep
+    if quote_all:
+        opts["quoteAll"] = "true"
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     text.write.mode("errorifexists").options(**opts).csv(path)
     return path
