@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, bound_by: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The count stops after ``max_rows + 1`` rows, so checking a large table
-    costs little; a table over the bound is joined by shuffle instead.
+    ``bound_by`` may name a cheaper DataFrame with at least as many rows
+    (such as the lookup table a grouped lookup is made from): counting it
+    proves the bound without running the grouping. The count stops after
+    ``max_rows + 1`` rows, so checking a large table costs little; a table
+    over the bound is joined by shuffle instead.
     """
-    n = df.limit(max_rows + 1).count()
+    probe = df if bound_by is None else bound_by
+    n = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -139,40 +139,76 @@ class ModelCheck:
         return ",".join(self.columns)
 
 
-def check_failures(df: DataFrame, check: ModelCheck) -> DataFrame:
-    """One-row DataFrame ``(failures)`` counting what ``check`` returns."""
-    c = check.columns
-    if check.check == "not_null":
-        return df.agg(F.count_if(F.col(c[0]).isNull()).alias("failures"))
-    if check.check == "unique":
-        rows = repeated_tuples(df.where(F.col(c[0]).isNotNull()), [c[0]])
-    elif check.check == "unique_combination":
-        rows = repeated_tuples(df, list(c))
-    elif check.check == "accepted_values":
-        rows = (
-            df.where(F.col(c[0]).isNotNull() & ~F.col(c[0]).isin(*check.values))
-            .select(c[0])
-            .distinct()
-        )
-    else:
-        raise ValueError(f"unknown check {check.check}")
-    return rows.agg(F.count(F.lit(1)).alias("failures"))
+def _in_row_failures(df: DataFrame, checks: list[ModelCheck]) -> list[tuple[ModelCheck, Column]]:
+    out = []
+    for chk in checks:
+        c = F.col(chk.columns[0])
+        if chk.check == "not_null":
+            out.append((chk, F.count_if(c.isNull())))
+        elif chk.check == "accepted_values":
+            out.append((chk, F.count_distinct(F.when(c.isNotNull() & ~c.isin(*chk.values), c))))
+    return out
+
+
+def _key_failures(df: DataFrame, checks: list[ModelCheck]) -> DataFrame | None:
+    """Failures of all uniqueness checks of one model with a single grouped count.
+
+    Each row is unpivoted into one ``(check, key)`` row per uniqueness
+    check, where ``key`` is the array of the checked values (an all-NULL
+    single key is skipped, as NULLs are never repeated values). One
+    pre-aggregated count by ``(check, key)`` then serves every check.
+    """
+    keyed = [c for c in checks if c.check in ("unique", "unique_combination")]
+    if not keyed:
+        return None
+    entries = []
+    for i, chk in enumerate(keyed):
+        key = F.array(*[F.col(c).cast("string") for c in chk.columns])
+        keep = F.col(chk.columns[0]).isNotNull() if chk.check == "unique" else F.lit(True)
+        entries.append(F.when(keep, F.struct(F.lit(i).alias("k"), key.alias("v"))))
+    pairs = df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
+    repeated = (
+        pairs.groupBy(F.col("e.k").alias("k"), F.col("e.v").alias("v"))
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy("k")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    labels = df.sparkSession.createDataFrame(
+        [(i, chk.column, chk.check) for i, chk in enumerate(keyed)], "k int, column string, check string"
+    )
+    return labels.join(F.broadcast(repeated), "k", "left").select(
+        "column", "check", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures")
+    )
 
 
 def model_check_report(models: list[tuple[str, DataFrame, list[ModelCheck]]]) -> DataFrame:
-    """``(model, column, check, failures, passed)`` for every declared check."""
+    """``(model, column, check, failures, passed)`` for every declared check.
+
+    Per model, the in-row checks share one aggregation and the uniqueness
+    checks one grouped count, so each model is scanned twice however many
+    checks it declares.
+    """
     parts = []
     for model, df, checks in models:
-        for chk in checks:
-            parts.append(
-                check_failures(df, chk).select(
-                    F.lit(model).alias("model"),
-                    F.lit(chk.column).alias("column"),
-                    F.lit(chk.check).alias("check"),
-                    F.col("failures").cast("bigint").alias("failures"),
-                )
+        in_row = _in_row_failures(df, checks)
+        if in_row:
+            counts = df.agg(*[a.alias(f"_c{i}") for i, (_, a) in enumerate(in_row)])
+            rows = F.array(
+                *[
+                    F.struct(
+                        F.lit(chk.column).alias("column"),
+                        F.lit(chk.check).alias("check"),
+                        F.col(f"_c{i}").cast("bigint").alias("failures"),
+                    )
+                    for i, (chk, _) in enumerate(in_row)
+                ]
             )
+            parts.append(counts.select(F.inline(rows)).withColumn("model", F.lit(model)))
+        keyed = _key_failures(df, checks)
+        if keyed is not None:
+            parts.append(keyed.withColumn("model", F.lit(model)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+    return out.select("model", "column", "check", "failures", (F.col("failures") == 0).alias("passed"))

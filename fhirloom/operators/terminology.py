@@ -48,16 +48,22 @@ def codings_by_local_code(harmony: DataFrame) -> DataFrame:
 
 
 def attach_codings(
-    df: DataFrame, codings: DataFrame, columns: list[str], out: str, max_broadcast_rows: int
+    df: DataFrame,
+    codings: DataFrame,
+    columns: list[str],
+    out: str,
+    max_broadcast_rows: int,
+    bound_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the codings of each of ``columns``, concatenated in order.
 
     Matching is exact; NULL or unmapped values add nothing, so ``out`` is
     never NULL. ``codings`` has one row per local code, so the left joins
     never multiply rows; it is broadcast when its size allows, which keeps
-    ``df`` where it is.
+    ``df`` where it is. ``bound_by`` is the code map itself, whose row
+    count bounds the number of local codes.
     """
-    lookup = bounded_broadcast(codings, max_broadcast_rows)
+    lookup = bounded_broadcast(codings, max_broadcast_rows, bound_by)
     cur = df
     parts = []
     for i, c in enumerate(columns):

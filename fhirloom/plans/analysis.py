@@ -29,7 +29,7 @@ def study_policy_sharing(study: DataFrame, access_policy: DataFrame) -> DataFram
         .where(F.col("studies") > 1)
     )
     known = access_policy.select(F.col("access_policy_id").alias("_known")).distinct()
-    known = bounded_broadcast(known, BROADCAST_MAX_ROWS)
+    known = bounded_broadcast(known, BROADCAST_MAX_ROWS, access_policy)
     joined = shared.join(known, shared["access_policy_id"] == known["_known"], "left")
     return joined.select(
         "access_policy_id", "studies", F.col("_known").isNotNull().alias("policy_exists")

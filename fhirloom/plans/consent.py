@@ -61,7 +61,7 @@ def consent_purposes(access_policy: DataFrame, harmony: DataFrame, cfg: BuildCon
     """``(access_policy_id, purpose)`` per policy row, repeats kept."""
     codings = codings_by_local_code(harmony)
     with_purpose = attach_codings(
-        access_policy, codings, PURPOSE_COLUMNS, "purpose", cfg.broadcast_max_rows
+        access_policy, codings, PURPOSE_COLUMNS, "purpose", cfg.broadcast_max_rows, harmony
     )
     return with_purpose.select("access_policy_id", "purpose")
 
@@ -111,7 +111,9 @@ def consent_rows(
         sort_structs_nulls_last(F.col("extension"), ["url", "valueMarkdown", "valueUrl"]),
     )
     codings = codings_by_local_code(harmony)
-    return attach_codings(pooled, codings, purpose_columns, "purpose", cfg.broadcast_max_rows)
+    return attach_codings(
+        pooled, codings, purpose_columns, "purpose", cfg.broadcast_max_rows, harmony
+    )
 
 
 def build_consent(

@@ -78,7 +78,7 @@ def registry_systems(prefix_fhir_systems: DataFrame, max_rows: int) -> DataFrame
         .groupBy("_key")
         .agg(F.collect_list(F.struct("system")).alias("_systems"))
     )
-    return bounded_broadcast(grouped, max_rows)
+    return bounded_broadcast(grouped, max_rows, prefix_fhir_systems)
 
 
 def resolved_identifiers(value: Column, systems: Column) -> Column:
@@ -95,7 +95,7 @@ def build_consent_extended(
 ) -> DataFrame:
     rows = consent_rows(access_policy, harmony, cfg)
     rows = attach_codings(
-        rows, codings_by_local_code(harmony), ["disease_limitation"], "_disease", cfg.broadcast_max_rows
+        rows, codings_by_local_code(harmony), ["disease_limitation"], "_disease", cfg.broadcast_max_rows, harmony
     )
     systems = registry_systems(prefix_fhir_systems, cfg.broadcast_max_rows)
     rows = rows.withColumn("_prefix", curie_prefix(F.col("data_use_accession")))
@@ -198,7 +198,7 @@ def link_codings(link: DataFrame, harmony: DataFrame, max_rows: int) -> DataFram
     Modifiers are taken in code order, each one's codings in coding order;
     unmapped modifiers add nothing.
     """
-    codings = bounded_broadcast(codings_by_local_code(harmony), max_rows)
+    codings = bounded_broadcast(codings_by_local_code(harmony), max_rows, harmony)
     mapped = link.join(codings, link["data_use_modifier"] == codings["local_code"], "inner")
     items = mapped.select(
         "access_policy_id",
@@ -227,7 +227,7 @@ def build_consent_with_modifier_links(
     """
     rows = consent_rows(access_policy, harmony, cfg, purpose_columns=["data_use_permission"])
     rows = attach_codings(
-        rows, codings_by_local_code(harmony), ["disease_limitation"], "_dis", cfg.broadcast_max_rows
+        rows, codings_by_local_code(harmony), ["disease_limitation"], "_dis", cfg.broadcast_max_rows, harmony
     )
     linked = link_codings(modifier_links, harmony, cfg.broadcast_max_rows)
     rows = rows.join(linked, "access_policy_id", "left").withColumn(

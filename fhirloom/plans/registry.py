@@ -55,7 +55,7 @@ def registry_prefix_coverage(links: DataFrame, registry: DataFrame) -> DataFrame
         .groupBy("_class", "_key")
         .agg(F.count(F.lit(1)).alias("_entries"))
     )
-    entries = bounded_broadcast(entries, BROADCAST_MAX_ROWS)
+    entries = bounded_broadcast(entries, BROADCAST_MAX_ROWS, registry)
     cond = (counted["class"] == entries["_class"]) & (counted["prefix"] == entries["_key"])
     joined = counted.join(entries, cond, "left")
     n = F.coalesce(F.col("_entries"), F.lit(0)).cast("bigint")
@@ -78,7 +78,7 @@ def owner_programs(
     studies = per_study.select(
         F.lit("study").alias("class"), F.col("study_id").alias("owner_id"), "programs"
     )
-    small = bounded_broadcast(per_study, BROADCAST_MAX_ROWS)
+    small = bounded_broadcast(per_study, BROADCAST_MAX_ROWS, study_program)
     subjects = (
         subject.select("subject_id", "study_id")
         .join(small, "study_id")
@@ -120,7 +120,7 @@ def resolve_scoped_external_ids(
             ).alias("_entries")
         )
     )
-    groups = bounded_broadcast(groups, BROADCAST_MAX_ROWS)
+    groups = bounded_broadcast(groups, BROADCAST_MAX_ROWS, registry)
     cond = (keyed["class"] == groups["_class"]) & (keyed["_prefix"] == groups["_key"])
     with_entries = keyed.join(groups, cond, "left")
     with_programs = with_entries.join(

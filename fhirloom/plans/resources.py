@@ -107,8 +107,8 @@ def build_and_store(
     Returns the stored table. The check report is stored beside it; failing
     checks are reported, not fatal, since real inputs often repeat keys.
     """
-    write_resources(build_resources(tables, cfg, drop_empty), root)
-    stored = read_resources(spark, root)
+    path = write_resources(build_resources(tables, cfg, drop_empty), root)
+    stored = spark.read.parquet(path).select(*RESOURCE_COLUMNS)
     write_version(resource_table_checks(stored).coalesce(1), f"{root}/_checks")
     return stored
 
