@@ -110,3 +110,49 @@ def study_with_consent_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return study_with_consent(
         read_source(spark, source_dir, "study"), read_source(spark, source_dir, "access_policy")
     )
+
+
+def policy_release_summary(
+    access_policy: DataFrame, study: DataFrame, subject: DataFrame, biosample: DataFrame
+) -> DataFrame:
+    """Per policy id: whether it exists, and how much a release under it would carry.
+
+    One row per non-NULL policy id found in any of the four tables: distinct
+    studies, subject rows and sample rows held under it. Each table is
+    counted by policy first (map-side partial counts, so the open policy
+    shared by a tenth of all rows costs nothing extra), and only the small
+    per-policy counts are joined.
+    """
+    def per_policy(df: DataFrame, name: str, value) -> DataFrame:
+        return (
+            df.where(F.col("access_policy_id").isNotNull())
+            .groupBy("access_policy_id")
+            .agg(value.alias(name))
+        )
+
+    known = per_policy(access_policy, "_rows", F.count(F.lit(1)))
+    studies = per_policy(study, "studies", F.count_distinct("study_id"))
+    subjects = per_policy(subject, "subjects", F.count(F.lit(1)))
+    samples = per_policy(biosample, "samples", F.count(F.lit(1)))
+    joined = (
+        known.join(studies, "access_policy_id", "full_outer")
+        .join(subjects, "access_policy_id", "full_outer")
+        .join(samples, "access_policy_id", "full_outer")
+    )
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "access_policy_id",
+        F.col("_rows").isNotNull().alias("policy_exists"),
+        F.coalesce(F.col("studies").cast("bigint"), zero).alias("studies"),
+        F.coalesce(F.col("subjects").cast("bigint"), zero).alias("subjects"),
+        F.coalesce(F.col("samples").cast("bigint"), zero).alias("samples"),
+    )
+
+
+def policy_release_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return policy_release_summary(
+        read_source(spark, source_dir, "access_policy"),
+        read_source(spark, source_dir, "study"),
+        read_source(spark, source_dir, "subject"),
+        read_source(spark, source_dir, "biosample"),
+    )

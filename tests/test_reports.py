@@ -39,3 +39,7 @@ def test_oversized_groups_counts_without_truncation(spark, odd_dir):
     got = {r.study_id: r.identifiers for r in analysis.oversized_identifier_groups(rows, limit=3).collect()}
     assert got and all(n > 3 for n in got.values())
     assert sum(got.values()) <= rows.count()
+
+
+def test_policy_release_summary(spark, odd_dir):
+    assert_same(release.policy_release_summary_job(spark, odd_dir), duck(odd_dir), render("policy_release_sizes"))
