@@ -84,6 +84,25 @@ def over_length(df: DataFrame, table: str, column: str, limit: int) -> DataFrame
     )
 
 
+def dangling_values(
+    child: DataFrame, column: str, parent: DataFrame, parent_key: str, max_broadcast_rows: int
+) -> DataFrame:
+    """``(value, n)``: each non-NULL key of ``child`` that names no parent row, with its row count.
+
+    Child keys are counted per distinct value first, map-side, so a key
+    held by a third of the rows becomes one partial count per task before
+    anything is shuffled; only distinct values meet the parent keys. NULL
+    keys are dropped: an anti join would keep them, but an optional
+    reference is valid.
+    """
+    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
+    keys = bounded_broadcast(keys, max_broadcast_rows)
+    return values.join(keys, values["value"] == keys["_pk"], "left_anti")
+
+
 def dangling_keys(
     child: DataFrame,
     table: str,
@@ -93,18 +112,18 @@ def dangling_keys(
     parent_key: str,
     max_broadcast_rows: int,
 ) -> DataFrame:
-    """Child rows whose non-NULL key names no parent row.
+    """Child rows whose non-NULL key names no parent row (repeats kept).
 
-    NULL keys are dropped first: an anti join would keep them, but an
-    optional reference is valid. A small parent key set is broadcast after a
-    size check; a large one is joined by shuffle, where adaptive execution
-    splits a hot key.
+    The dangling values are found on distinct keys, then the child rows
+    holding them are picked with a semi join; the value set is broadcast
+    after a size check, so child rows are not shuffled.
     """
-    keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
-    keys = bounded_broadcast(keys, max_broadcast_rows)
-    present = child.where(F.col(column).isNotNull())
-    missing = present.join(keys, present[column] == keys["_pk"], "left_anti")
-    return missing.select(
+    missing = dangling_values(child, column, parent, parent_key, max_broadcast_rows).select(
+        F.col("value").alias("_dangling")
+    )
+    missing = bounded_broadcast(missing, max_broadcast_rows)
+    rows = child.join(missing, child[column] == missing["_dangling"], "left_semi")
+    return rows.select(
         *_tag(table, column),
         F.col(child_id).cast("string").alias("child_id"),
         F.col(column).alias("value"),
@@ -112,17 +131,21 @@ def dangling_keys(
 
 
 def verbatim_copies(df: DataFrame, table: str) -> DataFrame:
-    """Groups of rows equal in every column (NULLs equal), with their size."""
+    """Groups of rows equal in every column (NULLs equal), with their size.
+
+    Rows are grouped by a SHA-256 digest of their JSON form (NULLs kept,
+    so NULL and '' differ), so only digests and first values are shuffled,
+    not whole rows with their long texts.
+    """
     first = df.columns[0]
+    digest = F.sha2(
+        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256
+    )
     return (
-        df.groupBy(*df.columns)
-        .count()
-        .where(F.col("count") > 1)
-        .select(
-            F.lit(table).alias("table_name"),
-            F.col(first).cast("string").alias("first_value"),
-            F.col("count").alias("n"),
-        )
+        df.groupBy(digest.alias("_row"))
+        .agg(F.count(F.lit(1)).alias("n"), F.first(F.col(first).cast("string")).alias("first_value"))
+        .where(F.col("n") > 1)
+        .select(F.lit(table).alias("table_name"), "first_value", "n")
     )
 
 
@@ -174,8 +197,17 @@ def _key_failures(df: DataFrame, checks: list[ModelCheck]) -> DataFrame | None:
         .groupBy("k")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    labels = df.sparkSession.createDataFrame(
-        [(i, chk.column, chk.check) for i, chk in enumerate(keyed)], "k int, column string, check string"
+    labels = df.sparkSession.range(1).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("k"), F.lit(chk.column).alias("column"), F.lit(chk.check).alias("check")
+                    )
+                    for i, chk in enumerate(keyed)
+                ]
+            )
+        )
     )
     return labels.join(F.broadcast(repeated), "k", "left").select(
         "column", "check", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures")

@@ -20,7 +20,6 @@ from fhirloom.plans.consent import build_consent
 from fhirloom.plans.resources import (
     RESOURCE_COLUMNS,
     build_and_store,
-    build_resources,
     read_resource_inputs,
     read_resources,
     write_resources,
@@ -156,9 +155,11 @@ def upsert_resources_incremental_job(spark: SparkSession, source_dir: str) -> Da
 
 
 def diff_resource_builds_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diff the full build against its incremental refresh, both as stored versions."""
     cfg = config_for(spark)
     tables = read_resource_inputs(spark, source_dir)
-    old = build_resources(tables, cfg)
+    root = run_dir(spark, "fhir_resource")
+    old = build_and_store(spark, tables, root, cfg)
     changes = read_source(spark, source_dir, "policy_change")
-    new = upsert_resources(old, changed_consents(changes, tables["harmony"], cfg), cfg.broadcast_max_rows)
+    new = refresh_stored(spark, root, changes, tables["harmony"], cfg)
     return diff_resource_builds(old, new)
