@@ -84,45 +84,30 @@ def over_length(df: DataFrame, table: str, column: str, limit: int) -> DataFrame
     )
 
 
-def dangling_values(
-    child: DataFrame, column: str, parent: DataFrame, parent_key: str, max_broadcast_rows: int
-) -> DataFrame:
-    """``(value, n)``: each non-NULL key of ``child`` that names no parent row, with its row count.
+def parent_keys(parent: DataFrame, parent_key: str, max_broadcast_rows: int) -> DataFrame:
+    """Non-NULL keys of a parent table, broadcast when a count proves them few."""
+    keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
+    return bounded_broadcast(keys, max_broadcast_rows)
+
+
+def dangling_values(child: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``(value, n)``: each non-NULL key of ``child`` that names no parent key, with its row count.
 
     Child keys are counted per distinct value first, map-side, so a key
     held by a third of the rows becomes one partial count per task before
-    anything is shuffled; only distinct values meet the parent keys. NULL
-    keys are dropped: an anti join would keep them, but an optional
-    reference is valid.
+    anything is shuffled; only distinct values meet the parent ``keys``
+    (a ``_pk`` column, see ``parent_keys``). NULL keys are dropped: an anti
+    join would keep them, but an optional reference is valid.
     """
     values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
-    keys = bounded_broadcast(keys, max_broadcast_rows)
     return values.join(keys, values["value"] == keys["_pk"], "left_anti")
 
 
-def dangling_keys(
-    child: DataFrame,
-    table: str,
-    column: str,
-    child_id: str,
-    parent: DataFrame,
-    parent_key: str,
-    max_broadcast_rows: int,
-) -> DataFrame:
-    """Child rows whose non-NULL key names no parent row (repeats kept).
-
-    The dangling values are found on distinct keys, then the child rows
-    holding them are picked with a semi join; the value set is broadcast
-    after a size check, so child rows are not shuffled.
-    """
-    missing = dangling_values(child, column, parent, parent_key, max_broadcast_rows).select(
-        F.col("value").alias("_dangling")
-    )
-    missing = bounded_broadcast(missing, max_broadcast_rows)
-    rows = child.join(missing, child[column] == missing["_dangling"], "left_semi")
+def rows_holding(child: DataFrame, table: str, column: str, child_id: str, values: DataFrame) -> DataFrame:
+    """Child rows whose ``column`` is one of ``values`` (a ``_dangling`` column), repeats kept."""
+    rows = child.join(values, child[column] == values["_dangling"], "left_semi")
     return rows.select(
         *_tag(table, column),
         F.col(child_id).cast("string").alias("child_id"),

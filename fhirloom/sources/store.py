@@ -45,10 +45,12 @@ def write_version(
 
 def commit(spark: SparkSession, root: str, version: str, path: str) -> None:
     """Append one line to the commit log; the log is only ever appended to."""
-    entry = spark.createDataFrame(
-        [(version, datetime.now(timezone.utc), path)], COMMITS_SCHEMA
+    entry = spark.range(1).select(
+        F.lit(version).alias("version"),
+        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at"),
+        F.lit(path).alias("path"),
     )
-    entry.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_commits")
+    entry.write.mode("append").json(f"{root.rstrip('/')}/_commits")
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
@@ -87,10 +89,12 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> str | None:
         return None
     path = f"{root.rstrip('/')}/data/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
-    entry = df.sparkSession.createDataFrame(
-        [(batch_id, datetime.now(timezone.utc), path)], BATCHES_SCHEMA
+    entry = df.sparkSession.range(1).select(
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at"),
+        F.lit(path).alias("path"),
     )
-    entry.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_batches")
+    entry.write.mode("append").json(f"{root.rstrip('/')}/_batches")
     return path
 
 
