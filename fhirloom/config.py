@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-# Profile and extension URLs of the NCPI FHIR implementation guide that the
+# Profile and extension URLs of the FHIR implementation guide that the
 # Consent and ResearchStudy documents declare.
 CONSENT_PROFILE = (
     "https://nih-ncpi.github.io/ncpi-fhir-ig-2/StructureDefinition/ncpi-research-access-policy"
@@ -34,8 +34,8 @@ ACKNOWLEDGEMENT_URL = (
 )
 CITATION_URL = "https://nih-ncpi.github.io/ncpi-fhir-ig-2/StructureDefinition/research-study-citation"
 
-# Identifier-system prefixes of the INCLUDE data coordinating center: the
-# global-id namespace and the study-code namespace (the latter ends in '/').
+# Identifier-system prefixes: the global-id namespace and the study-code
+# namespace (the latter ends in '/', and is joined as given).
 GLOBAL_ID_PREFIX = "https://dewrangle.com/includedcc"
 SYSTEM_PREFIX = "https://includedcc.org/fhir/"
 
