@@ -22,3 +22,9 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_source(spark, source_dir, n) for n in names}
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a derived relation for SQL users without storing it (a temporary view)."""
+    df.createOrReplaceTempView(name)
+    return df
