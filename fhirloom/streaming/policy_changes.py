@@ -96,3 +96,29 @@ def stream_policy_changes_to_consent_job(spark: SparkSession, source_dir: str) -
     )
     query.awaitTermination()
     return stored_consent(spark, root)
+
+
+def start_change_quarantine_stream(
+    spark: SparkSession,
+    changes_path: str,
+    root: str,
+    available_now: bool = True,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Quarantine failing feed rows as they arrive, into ``<root>/quarantine``.
+
+    The rules are per row, so the stream needs no state; the Parquet file
+    sink with a checkpoint writes each micro-batch exactly once, and the
+    quarantine holds the same rows a batch run over the whole feed finds.
+    """
+    from fhirloom.plans.changes import change_reasons
+
+    failing = change_reasons(stream_source(spark, changes_path, POLICY_CHANGE, files_per_trigger))
+    writer = (
+        failing.writeStream.format("parquet")
+        .option("path", f"{root}/quarantine")
+        .option("checkpointLocation", f"{root}/quarantine_checkpoint")
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -69,3 +69,18 @@ def test_fixture_stream_resumes_after_stop(spark, odd_dir):
     _stage_files(parts, landing)
     fds.start_fixture_stream(spark, landing, root).awaitTermination()
     assert_same(fds.load_all_seen(spark, root), duck(odd_dir), render("fixture_load_report"))
+
+
+def test_change_quarantine_stream_equals_batch(spark, odd_dir):
+    from fhirloom.plans.changes import change_reasons
+    from fhirloom.sources.tables import table_path
+
+    root = run_dir(spark, "quarantine-stream")
+    pcs.start_change_quarantine_stream(spark, table_path(odd_dir, "policy_change"), root).awaitTermination()
+    streamed = spark.read.parquet(f"{root}/quarantine")
+    batch = change_reasons(read_source(spark, odd_dir, "policy_change"))
+    def key(r):
+        return (r.change_id, r.access_policy_id or "", tuple(r.reasons))
+
+    assert sorted(map(key, streamed.collect())) == sorted(map(key, batch.collect()))
+    assert batch.count() > 0
