@@ -43,7 +43,7 @@ def repeated_values(df: DataFrame, table: str, column: str) -> DataFrame:
     """Each non-NULL value of ``column`` held by more than one row, with its count."""
     grouped = df.where(F.col(column).isNotNull()).groupBy(column).count()
     return grouped.where(F.col("count") > 1).select(
-        *_tag(table, column), F.col(column).alias("value"), F.col("count").alias("n")
+        *_tag(table, column), F.col(column).cast("string").alias("value"), F.col("count").alias("n")
     )
 
 
@@ -55,8 +55,8 @@ def repeated_tuples(df: DataFrame, columns: list[str]) -> DataFrame:
 def repeated_pairs(df: DataFrame, table: str, owner: str, value: str) -> DataFrame:
     return repeated_tuples(df, [owner, value]).select(
         F.lit(table).alias("table_name"),
-        F.col(owner).alias("owner_id"),
-        F.col(value).alias("value"),
+        F.col(owner).cast("string").alias("owner_id"),
+        F.col(value).cast("string").alias("value"),
         F.col("count").alias("n"),
     )
 
@@ -111,7 +111,7 @@ def rows_holding(child: DataFrame, table: str, column: str, child_id: str, value
     return rows.select(
         *_tag(table, column),
         F.col(child_id).cast("string").alias("child_id"),
-        F.col(column).alias("value"),
+        F.col(column).cast("string").alias("value"),
     )
 
 
