@@ -55,3 +55,28 @@ def test_suite_covers_more_supplied_tables(spark, sf_small):
     assert report[("family_external_id", "Family_family_id,external_id", "unique_combination")] == 1
     assert ("family_external_id", "Family_family_id", "relationships") not in report
     assert report[("study_program", "Study_study_id", "relationships")] >= 0
+
+
+def test_conform_text_input_checks_types(spark):
+    from pyspark.sql import functions as F
+
+    from fhirloom.session import run_dir
+
+    spec = SOURCE_TABLES["file_hash"]
+    # Made-up text rows: a non-numeric id, an unknown hash type, a repeated id.
+    text = spark.createDataFrame(
+        [("1", "md5", "aa"), ("x", "md5", "bb"), ("2", "sha256", "cc"), ("2", "sha1", "dd")],
+        "id string, hash_type string, hash_value string",
+    )
+    path = sc.conform(text, spec, run_dir(spark, "conform-types"))
+    out = spark.read.parquet(path)
+    reasons = {r.hash_value: list(r.reasons) for r in out.collect()}
+    assert reasons == {
+        "aa": [],
+        "bb": ["type:id"],
+        "cc": ["duplicate_key", "enum:hash_type", "length:hash_type"],
+        "dd": ["duplicate_key"],
+    }
+    accepted = out.where(F.col("status") == "accepted")
+    assert dict(accepted.dtypes)["id"] == "int"
+    assert out.count() == 4

@@ -56,3 +56,16 @@ def test_rebuild_is_full_replacement(spark, sf_small):
     second = rs.build_and_store(spark, tables, root, BuildConfig())
     assert second.count() == n
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_documents_hold_no_json_null(spark, odd_dir):
+    def has_null(v):
+        if isinstance(v, dict):
+            return any(x is None or has_null(x) for x in v.values())
+        if isinstance(v, list):
+            return any(x is None or has_null(x) for x in v)
+        return False
+
+    built = rs.build_resources(rs.read_resource_inputs(spark, odd_dir), rs.BuildConfig())
+    docs = [json.loads(r.resource) for r in built.collect()]
+    assert docs and not any(has_null(d) for d in docs)
