@@ -14,19 +14,35 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _configured(spark: SparkSession) -> str | None:
+    try:
+        value = spark.conf.get("spark.checkpoint.dir", None)
+    except Exception:
+        value = None
+    if value:
+        return value
+    try:
+        return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set up first if it is unset."""
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder; a folder of its own only when unset."""
+    configured = _configured(spark)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
     if configured:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     local = tempfile.mkdtemp(prefix="fhirloom-")
-    sc.setCheckpointDir(local)
+    if sc is not None:
+        sc.setCheckpointDir(local)
     return local
 
 
