@@ -69,3 +69,11 @@ def test_documents_hold_no_json_null(spark, odd_dir):
     built = rs.build_resources(rs.read_resource_inputs(spark, odd_dir), rs.BuildConfig())
     docs = [json.loads(r.resource) for r in built.collect()]
     assert docs and not any(has_null(d) for d in docs)
+
+
+def test_drop_empty_matches_reference_sql(spark, odd_dir):
+    assert_same(rs.build_resources_drop_empty_job(spark, odd_dir), duck(odd_dir), render("fhir_resources_without_empty_arrays"))
+
+
+def test_validation_matches_reference_sql(spark, odd_dir):
+    assert_same(rs.validate_fhir_resources_job(spark, odd_dir), duck(odd_dir), render("resource_problems"))
