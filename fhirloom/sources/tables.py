@@ -7,6 +7,7 @@ such as ``0000101`` never turns into a number.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fhirloom.catalog import SCHEMAS
 
@@ -20,6 +21,23 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def read_catalog_table(spark: SparkSession, table_name: str, name: str) -> DataFrame:
+    """A source kept as a catalog table (``spark.table``), shaped to its declaration.
+
+    Columns are bound by name and cast to their declared types with
+    ``try_cast``; a declared column the table lacks reads as NULL.
+    """
+    df = spark.table(table_name)
+    present = {c.lower(): c for c in df.columns}
+    cols = []
+    for f in SCHEMAS[name].fields:
+        if f.name.lower() in present:
+            cols.append(F.col(f"`{present[f.name.lower()]}`").try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def read_sources(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_source(spark, source_dir, n) for n in names}
 

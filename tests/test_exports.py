@@ -65,3 +65,14 @@ def test_empty_table_writes_no_rows(spark):
     empty = spark.createDataFrame([], ACCESS_POLICY.schema)
     path = write_csv(empty, f"{run_dir(spark, 'csv-empty')}/t")
     assert read_csv(spark, path, ACCESS_POLICY.schema).count() == 0
+
+
+def test_catalog_table_binds_by_name(spark, odd_dir):
+    from fhirloom.sources.tables import publish_view, read_catalog_table, read_source
+
+    policies = read_source(spark, odd_dir, "access_policy")
+    publish_view(policies.select(*reversed(policies.columns)).drop("website"), "policies_reordered")
+    back = read_catalog_table(spark, "policies_reordered", "access_policy")
+    assert back.columns == policies.columns
+    assert back.where("website IS NOT NULL").count() == 0
+    assert sorted(r.access_policy_id for r in back.collect()) == sorted(r.access_policy_id for r in policies.collect())
