@@ -68,23 +68,24 @@ def registry_prefix_coverage(links: DataFrame, registry: DataFrame) -> DataFrame
     )
 
 
-def owner_programs(
-    study_program: DataFrame, subject: DataFrame
-) -> DataFrame:
-    """``(class, owner_id, programs)``: a study's programs, and a subject's through its studies."""
-    per_study = study_program.groupBy(F.col("Study_study_id").alias("study_id")).agg(
+def owner_programs(study_program: DataFrame, subject: DataFrame) -> DataFrame:
+    """``(class, owner_id, programs)``: a study's programs, and a subject's through its studies.
+
+    Programs are de-duplicated as they are gathered (``collect_set`` keeps
+    a set per task), so a subject id repeated across many rows still holds
+    at most the distinct programs in memory.
+    """
+    pairs = study_program.select(F.col("Study_study_id").alias("study_id"), "program")
+    studies = pairs.groupBy(F.col("study_id").alias("owner_id")).agg(
         F.collect_set("program").alias("programs")
-    )
-    studies = per_study.select(
-        F.lit("study").alias("class"), F.col("study_id").alias("owner_id"), "programs"
-    )
-    small = bounded_broadcast(per_study, BROADCAST_MAX_ROWS, study_program)
+    ).select(F.lit("study").alias("class"), "owner_id", "programs")
+    small = bounded_broadcast(pairs, BROADCAST_MAX_ROWS)
     subjects = (
         subject.select("subject_id", "study_id")
         .join(small, "study_id")
-        .groupBy("subject_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("programs"))).alias("programs"))
-        .select(F.lit("subject").alias("class"), F.col("subject_id").alias("owner_id"), "programs")
+        .groupBy(F.col("subject_id").alias("owner_id"))
+        .agg(F.collect_set("program").alias("programs"))
+        .select(F.lit("subject").alias("class"), "owner_id", "programs")
     )
     return studies.unionByName(subjects)
 
