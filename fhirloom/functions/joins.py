@@ -10,11 +10,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int, bound_by: DataFrame | None =
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
     ``bound_by`` may name a cheaper DataFrame with at least as many rows
-    (such as the lookup table a grouped lookup is made from): counting it
-    proves the bound without running the grouping. The count stops after
-    ``max_rows + 1`` rows, so checking a large table costs little; a table
-    over the bound is joined by shuffle instead.
+    (such as the table a grouped lookup is made from): if counting it proves
+    the bound, ``df`` itself is never computed for the check. Otherwise
+    ``df`` is counted. Counts stop after ``max_rows + 1`` rows, so checking
+    a large table costs little; a table over the bound is joined by shuffle.
     """
-    probe = df if bound_by is None else bound_by
-    n = probe.limit(max_rows + 1).count()
+    if bound_by is not None and bound_by.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

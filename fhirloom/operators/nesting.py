@@ -20,7 +20,7 @@ def pool_arrays_by_key(df: DataFrame, key: str, arr: str, max_shared_keys: int)
     """
     counts = df.groupBy(key).count().where(F.col("count") > 1)
     shared_keys = counts.select(key, F.lit(True).alias("_shared"))
-    shared_keys = bounded_broadcast(shared_keys, max_shared_keys)
+    shared_keys = bounded_broadcast(shared_keys, max_shared_keys, df.select(key))
     flagged = df.join(shared_keys, key, "left")
     empty = F.filter(F.col(arr), lambda e: F.lit(False))
 
