@@ -90,6 +90,16 @@ def owner_programs(study_program: DataFrame, subject: DataFrame) -> DataFrame:
     return studies.unionByName(subjects)
 
 
+def strict_end(pattern: Column) -> Column:
+    """The pattern with each unescaped ``$`` made to mean the very end of the text.
+
+    Java's ``$`` also matches before a final line break, so ``x1`` followed
+    by a newline would pass ``^x\\d+$``; a trailing newline is part of the
+    value here, as it is for the CURIE rule.
+    """
+    return F.regexp_replace(pattern, r"(?<!\\)\$", r"\\z")
+
+
 def _rank_key(e: Column) -> Column:
     return F.struct(
         e["program"].isNull().alias("a"),
@@ -135,7 +145,7 @@ def resolve_scoped_external_ids(
             F.array_contains(F.col("programs"), e["program"]), F.lit(False)
         )
         pattern_ok = e["value_pattern"].isNull() | F.coalesce(
-            F.regexp_like(F.col("_rest"), e["value_pattern"]), F.lit(False)
+            F.regexp_like(F.col("_rest"), strict_end(e["value_pattern"])), F.lit(False)
         )
         return program_ok & pattern_ok
 
