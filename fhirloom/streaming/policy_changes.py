@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fhirloom.catalog import POLICY_CHANGE
 from fhirloom.config import BuildConfig, config_for
-from fhirloom.plans.changes import LATEST_COLUMNS, as_policies, upsert_resources
+from fhirloom.plans.changes import LATEST_COLUMNS, as_policies, change_reasons, upsert_resources
 from fhirloom.plans.consent import build_consent
 from fhirloom.plans.resources import RESOURCE_COLUMNS
 from fhirloom.session import run_dir
@@ -111,8 +111,6 @@ def start_change_quarantine_stream(
     sink with a checkpoint writes each micro-batch exactly once, and the
     quarantine holds the same rows a batch run over the whole feed finds.
     """
-    from fhirloom.plans.changes import change_reasons
-
     failing = change_reasons(stream_source(spark, changes_path, POLICY_CHANGE, files_per_trigger))
     writer = (
         failing.writeStream.format("parquet")
