@@ -19,7 +19,7 @@ from fhirloom.plans.consent import build_consent
 from fhirloom.plans.research_study import build_research_study
 from fhirloom.session import run_dir
 from fhirloom.sources.store import read_current, write_version
-from fhirloom.sources.tables import read_source
+from fhirloom.sources.tables import read_sources
 
 RESOURCE_COLUMNS = ["id", "resource_type", "access_policy_id", "resource"]
 RESOURCE_TYPES = ("Consent", "ResearchStudy")
@@ -27,7 +27,7 @@ RESOURCE_INPUTS = ("access_policy", "harmony", "study", "study_external_id", "pr
 
 
 def read_resource_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {n: read_source(spark, source_dir, n) for n in RESOURCE_INPUTS}
+    return read_sources(spark, source_dir, *RESOURCE_INPUTS)
 
 
 def serialize(df: DataFrame, drop_empty: bool = False) -> DataFrame:

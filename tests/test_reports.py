@@ -43,3 +43,17 @@ def test_oversized_groups_counts_without_truncation(spark, odd_dir):
 
 def test_policy_release_summary(spark, odd_dir):
     assert_same(release.policy_release_summary_job(spark, odd_dir), duck(odd_dir), render("policy_release_sizes"))
+
+
+def test_explicit_policy_lists(spark, odd_dir):
+    from fhirloom.config import BuildConfig
+    from fhirloom.plans.resources import build_resources, read_resource_inputs
+
+    built = build_resources(read_resource_inputs(spark, odd_dir), BuildConfig())
+    some = [r.access_policy_id for r in built.where("access_policy_id IS NOT NULL").limit(3).collect()]
+    once = release.resources_for_policies(built, release.policy_list(spark, some))
+    twice = release.resources_for_policies(built, release.policy_list(spark, some + some))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    want = sorted(map(tuple, built.where(built.access_policy_id.isin(*some)).collect()))
+    assert sorted(map(tuple, once.collect())) == want
+    assert release.resources_for_policies(built, release.policy_list(spark, [])).count() == 0
