@@ -43,17 +43,26 @@ def read_json_lines(spark: SparkSession, path: str, table_name: str) -> DataFram
 
 
 def export_payloads(
-    df: DataFrame, out_dir: str, records_per_file: int = DEFAULT_RECORDS_PER_FILE
+    df: DataFrame,
+    out_dir: str,
+    records_per_file: int = DEFAULT_RECORDS_PER_FILE,
+    compression: str | None = None,
 ) -> str:
-    """Write each document alone per line, in one folder per ``resource_type``."""
+    """Write each document alone per line, in one folder per ``resource_type``.
+
+    ``compression`` (such as ``gzip``) compresses each file; the cap only
+    decides how lines are split into files.
+    """
     path = f"{out_dir.rstrip('/')}/payloads"
-    (
+    writer = (
         df.select("resource_type", F.col("resource").alias("value"))
         .write.mode("errorifexists")
         .partitionBy("resource_type")
         .option("maxRecordsPerFile", records_per_file)
-        .text(path)
     )
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(path)
     return path
 
 

@@ -76,3 +76,19 @@ def test_catalog_table_binds_by_name(spark, odd_dir):
     assert back.columns == policies.columns
     assert back.where("website IS NOT NULL").count() == 0
     assert sorted(r.access_policy_id for r in back.collect()) == sorted(r.access_policy_id for r in policies.collect())
+
+
+def test_compressed_payloads_read_back(spark, sf_small):
+    import glob
+
+    from fhirloom.session import run_dir
+    from fhirloom.sources.export import export_payloads, read_payloads
+
+    root = run_dir(spark, "gzip-test")
+    stored = exports.stored_resources(spark, sf_small, f"{root}/table")
+    path = export_payloads(stored, f"{root}/out", compression="gzip")
+    assert glob.glob(f"{path}/resource_type=ResearchStudy/*.gz")
+    back = read_payloads(spark, path)
+    assert sorted((r.resource_type, r.line) for r in back.collect()) == sorted(
+        (r.resource_type, r.resource) for r in stored.collect()
+    )
