@@ -91,3 +91,37 @@ def test_hot_foreign_key_is_counted_not_shuffled(spark):
     study = spark.createDataFrame([("sd-1",) + (None,) * 10], STUDY.schema)
     found = dangling_values(subject, "study_id", parent_keys(study, "study_id", 1000)).collect()
     assert [(r.value, r.n) for r in found] == [("sd-missing", 100)]
+
+
+def test_null_policy_ids_pool_nothing(spark):
+    from fhirloom.catalog import ACCESS_POLICY, HARMONY
+
+    # Made-up policies: two rows without an id, one with.
+    rows = [
+        (None, "first", None, "P:1", None, None, None),
+        (None, "second", None, "P:1", None, None, None),
+        ("co-1", "third", None, "P:1", None, None, None),
+    ]
+    policies = spark.createDataFrame(rows, ACCESS_POLICY.schema)
+    harmony = spark.createDataFrame([], HARMONY)
+    docs = [json.loads(r.resource) for r in consent.build_consent(policies, harmony, BuildConfig()).collect()]
+    assert len(docs) == 3
+    by_id = {}
+    for d in docs:
+        by_id.setdefault(d.get("id"), []).append(d)
+    assert all(d["extension"] == [] for d in by_id[None])
+    assert [e["valueMarkdown"] for e in by_id["co-1"][0]["extension"]] == ["third"]
+
+
+def test_pattern_end_anchor_means_end_of_text(spark):
+    from pyspark.sql import functions as F
+
+    from fhirloom.plans.registry import strict_end
+
+    # Made-up values: a trailing newline, an escaped dollar and no anchor.
+    df = spark.createDataFrame(
+        [("x1\n", r"^x\d+$", False), ("x1", r"^x\d+$", True), ("a$b", r"a\$b", True), ("x12\n", r"^x\d+", True)],
+        "v string, p string, want boolean",
+    )
+    got = df.select(F.regexp_like("v", strict_end(F.col("p"))).alias("m"), "want").collect()
+    assert all(r.m == r.want for r in got)
