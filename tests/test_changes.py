@@ -53,3 +53,34 @@ def test_upsert_is_idempotent(spark, sf_small):
     once_rows = sorted(map(tuple, once.collect()))
     twice = changes.refresh_stored(spark, root, feed, tables["harmony"], cfg)
     assert sorted(map(tuple, twice.collect())) == once_rows
+
+
+def test_diff_reports_each_kind(spark):
+    schema = "id string, resource_type string, access_policy_id string, resource string"
+
+    def doc(v, ts="2026-01-01T00:00:00Z"):
+        return '{"resourceType":"Consent","id":"x","meta":{"lastUpdated":"%s","profile":[""]},"v":"%s"}' % (ts, v)
+
+    # Made-up builds: a kept key rebuilt later, a changed key, a key whose repeats
+    # differ, a removed key and an added key.
+    old = spark.createDataFrame(
+        [
+            ("a", "Consent", "a", doc("1")),
+            ("b", "Consent", "b", doc("1")),
+            ("c", "Consent", "c", doc("1")),
+            ("c", "Consent", "c", doc("1")),
+            ("d", "Consent", "d", doc("1")),
+        ],
+        schema,
+    )
+    new = spark.createDataFrame(
+        [
+            ("a", "Consent", "a", doc("1", "2027-01-01T00:00:00Z")),
+            ("b", "Consent", "b", doc("2")),
+            ("c", "Consent", "c", doc("1")),
+            ("e", "Consent", "e", doc("1")),
+        ],
+        schema,
+    )
+    got = {(r.id, r.change) for r in changes.diff_resource_builds(old, new).collect()}
+    assert got == {("b", "changed"), ("c", "changed"), ("d", "removed"), ("e", "added")}
