@@ -180,15 +180,20 @@ def _lists(column: pa.ListArray) -> Iterator[list[int]]:
         yield value.values.to_numpy().tolist() if value.is_valid else []
 
 
-def round_trip(documents: DataFrame) -> DataFrame:
-    """Token count of every document, with digests of its ids and of the bytes they decode to."""
+def round_trip(documents: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Token count of every row, with digests of its ids and of the bytes they decode to.
+
+    With ``keep_ids`` the ids themselves come too.
+    """
+    ids = F.col("ids")
     encoded = encode(documents).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        "ids",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        ids,
+        *([ids.alias("token_ids")] if keep_ids else []),
     )
-    return decode(encoded).select("doc_id", "n_tokens", "ids_sha256", F.sha2("data", 256).alias("decoded_sha256"))
+    return decode(encoded).withColumn("decoded_sha256", F.sha2("data", 256)).drop("data")
 
 
 def tokenize_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
