@@ -124,10 +124,11 @@ def _agreement(p: np.ndarray, group: list[int], most: int) -> list[float]:
 
 def plan(together: np.ndarray, n: int, distance: int = DISTANCE) -> list[tuple[list[int], int]]:
     """Groups of bits with their thresholds, at the least expected cost; a group whose threshold is -1 is left out."""
-    p = np.diag(together) / max(n, 1)
+    n = max(n, 1)
+    p = np.diag(together) / n
     best: tuple[float, list[tuple[list[int], int]]] = (inf, [])
     for count in range(1, distance + 2):
-        groups = _grouped(together, max(n, 1), count)
+        groups = _grouped(together, n, count)
         spare = distance - count + 1
         # At each group: the cheapest thresholds so far for every sum of threshold + 1.
         cheapest: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}

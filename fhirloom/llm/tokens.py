@@ -69,15 +69,17 @@ def _encoder(ranks, kept: list[str]):
 def _cutter(size: int, overlap: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in text_steps(batches):
-            for row, text in zip(step.column("row").to_pylist(), step.column("text").to_pylist()):
+            for i, text in enumerate(step.column("text").to_pylist()):
                 chunks = [text[start : start + size + overlap] for start in range(0, len(text), size)]
+                same = pa.array([i] * len(chunks), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([row] * len(chunks), pa.int64()),
+                        step.column("row").take(same),
+                        step.column("doc_id").take(same),
                         pa.array(range(len(chunks)), pa.int32()),
                         pa.array(chunks, pa.string()),
                     ],
-                    ["row", "chunk", "text"],
+                    ["row", "doc_id", "chunk", "text"],
                 )
 
     return cut
@@ -103,14 +105,15 @@ def _boundaries(size: int, overlap: int):
 
 
 def _long_pieces(texts: DataFrame, size: int, overlap: int) -> DataFrame:
-    """``row``, ``piece`` and ``text`` of long texts cut where neighbouring chunks fall into step.
+    """``row``, ``doc_id``, ``piece`` and ``text`` of long texts, cut where neighbouring chunks fall into step.
 
     If some pair of chunks has no boundary in common, the text stays one piece.
     """
+    columns = f"row long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, chunk int, text string"
     chunks = (
-        texts.mapInArrow(_cutter(size, overlap), "row long, chunk int, text string")
+        texts.mapInArrow(_cutter(size, overlap), columns)
         .repartition("row", "chunk")
-        .mapInArrow(_boundaries(size, overlap), "row long, chunk int, text string, head array<long>, tail array<long>")
+        .mapInArrow(_boundaries(size, overlap), f"{columns}, head array<long>, tail array<long>")
     )
     order = Window.partitionBy("row").orderBy("chunk")
     meeting = F.array_min(F.array_intersect("head", F.lag("tail").over(order)))
@@ -126,10 +129,10 @@ def _long_pieces(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     part = F.when(F.col("met"), F.substr(text, (F.col("start") - origin + 1).cast("int"), rest.cast("int")))
     part = part.otherwise(F.substr(text, F.lit(1), F.lit(size)))
     return (
-        placed.select("row", F.when(F.col("met"), F.col("chunk")).otherwise(0).alias("piece"), "chunk", part.alias("part"))
-        .groupBy("row", "piece")
+        placed.select("row", "doc_id", F.when(F.col("met"), F.col("chunk")).otherwise(0).alias("piece"), "chunk", part.alias("part"))
+        .groupBy("row", "doc_id", "piece")
         .agg(F.array_sort(F.collect_list(F.struct("chunk", "part"))).alias("parts"))
-        .select("row", "piece", F.array_join(F.col("parts.part"), "").alias("text"))
+        .select("row", "doc_id", "piece", F.array_join(F.col("parts.part"), "").alias("text"))
     )
 
 
@@ -145,13 +148,14 @@ def encode(documents: DataFrame, ranks_path: str | None = None, chunk: int = CHU
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.length("text") > chunk
     short = texts.where(~is_long).mapInArrow(_encoder(ranks, ["doc_id"]), f"doc_id {kind}, ids array<int>")
+    # Rows are told apart by a number, since ids may repeat.
     rows = texts.where(is_long).withColumn("row", F.monotonically_increasing_id())
-    pieces = _long_pieces(rows.select("row", "text"), chunk, overlap)
-    encoded = pieces.mapInArrow(_encoder(ranks, ["row", "piece"]), "row long, piece int, ids array<int>")
-    joined = encoded.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("piece", "ids"))).alias("parts"))
-    return short.union(
-        rows.select("row", "doc_id").join(joined, "row").select("doc_id", F.flatten("parts.ids").alias("ids"))
+    kept = ["row", "doc_id", "piece"]
+    pieces = _long_pieces(rows, chunk, overlap).mapInArrow(
+        _encoder(ranks, kept), f"row long, doc_id {kind}, piece int, ids array<int>"
     )
+    joined = pieces.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(F.struct("piece", "ids"))).alias("parts"))
+    return short.union(joined.select("doc_id", F.flatten("parts.ids").alias("ids")))
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
