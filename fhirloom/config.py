@@ -52,9 +52,6 @@ DEFAULT_AS_OF = datetime(2026, 8, 3, 21, 24, 57, tzinfo=timezone.utc)
 
 AS_OF_CONF = "spark.fhirloom.asOf"
 
-# Largest lookup (rows) that is ever broadcast; larger ones are joined by shuffle.
-BROADCAST_MAX_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class BuildConfig:
@@ -73,7 +70,6 @@ class BuildConfig:
     global_id_prefix: str = GLOBAL_ID_PREFIX
     system_prefix: str = SYSTEM_PREFIX
     source_tag: str = SOURCE_TAG
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS
 
     def with_(self, **changes) -> "BuildConfig":
         return replace(self, **changes)

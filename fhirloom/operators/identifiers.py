@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from fhirloom.functions.arrays import sort_structs_nulls_last
 from fhirloom.functions.curie import curie_prefix, registry_key
-from fhirloom.functions.joins import bounded_broadcast
 
 IDENTIFIER = T.StructType(
     [T.StructField("system", T.StringType(), True), T.StructField("value", T.StringType(), True)]
@@ -36,9 +35,7 @@ def curie_prefixes(study_external_id: DataFrame, subject_external_id: DataFrame)
     return links.withColumn("prefix", curie_prefix(F.col("external_id")))
 
 
-def resolve_systems(
-    ids: DataFrame, registry: DataFrame, value_col: str, max_broadcast_rows: int
-) -> DataFrame:
+def resolve_systems(ids: DataFrame, registry: DataFrame, value_col: str) -> DataFrame:
     """Add ``system_prefix``: the system of each id's CURIE prefix.
 
     A left join on the normalized prefix: an id without a match keeps one
@@ -49,7 +46,6 @@ def resolve_systems(
         registry_key(F.col("curie_prefix")).alias("_key"),
         F.col("fhir_system").alias("system_prefix"),
     ).where(F.col("_key").isNotNull())
-    reg = bounded_broadcast(reg, max_broadcast_rows)
     keyed = ids.withColumn("_prefix", curie_prefix(F.col(value_col)))
     return keyed.join(reg, keyed["_prefix"] == reg["_key"], "left").drop("_prefix", "_key")
 

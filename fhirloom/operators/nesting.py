@@ -5,36 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fhirloom.functions.joins import bounded_broadcast
 
-
-def pool_arrays_by_key(df: DataFrame, key: str, arr: str, max_shared_keys: int) -> DataFrame:
+def pool_arrays_by_key(df: DataFrame, key: str, arr: str) -> DataFrame:
     """Give each row the concatenated ``arr`` elements of every row with its key.
 
-    Rows whose key is unique already hold the pooled array and stay where
-    they are; only rows of repeated keys are shuffled, grouped and joined
-    back. Repeated keys are found with a map-side pre-aggregated count and
-    broadcast when there are at most ``max_shared_keys`` of them. A NULL
-    key matches nothing, so such a row gets an empty array. Element order
-    is left to the caller.
+    Arrays are pooled for keys that more than one row holds; a row whose key
+    is unique keeps its own. A NULL key matches nothing, so such a row gets
+    an empty array. Element order is left to the caller.
     """
-    counts = df.groupBy(key).count().where(F.col("count") > 1)
-    shared_keys = counts.select(key, F.lit(True).alias("_shared"))
-    shared_keys = bounded_broadcast(shared_keys, max_shared_keys, df.select(key))
-    flagged = df.join(shared_keys, key, "left")
-    empty = F.filter(F.col(arr), lambda e: F.lit(False))
-
-    single = flagged.where(F.col("_shared").isNull()).withColumn(
-        arr, F.when(F.col(key).isNull(), empty).otherwise(F.col(arr))
-    )
-    shared = flagged.where(F.col("_shared").isNotNull())
     pooled = (
-        shared.select(key, F.explode(arr).alias("_e"))
-        .groupBy(key)
-        .agg(F.collect_list("_e").alias("_pooled"))
-    )
-    shared = shared.join(pooled, key, "left").withColumn(
-        arr, F.coalesce(F.col("_pooled"), empty)
+        df.groupBy(F.col(key).alias("_key"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.flatten(F.collect_list(arr)).alias("_pooled"))
+        .where((F.col("_rows") > 1) & F.col("_key").isNotNull())
+        .select("_key", "_pooled")
     )
-    cols = df.columns
-    return single.select(*cols).unionByName(shared.select(*cols))
+    own = F.when(F.col(key).isNull(), F.filter(F.col(arr), lambda e: F.lit(False))).otherwise(F.col(arr))
+    joined = df.join(pooled, df[key] == pooled["_key"], "left")
+    return joined.withColumn(arr, F.coalesce("_pooled", own)).select(*df.columns)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fhirloom.functions.curie import fails_uri_or_curie
-from fhirloom.functions.joins import bounded_broadcast
 
 
 def _tag(table: str, column: str) -> list[Column]:
@@ -84,10 +83,9 @@ def over_length(df: DataFrame, table: str, column: str, limit: int) -> DataFrame
     )
 
 
-def parent_keys(parent: DataFrame, parent_key: str, max_broadcast_rows: int) -> DataFrame:
-    """Non-NULL keys of a parent table, broadcast when a count proves them few."""
-    keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
-    return bounded_broadcast(keys, max_broadcast_rows)
+def parent_keys(parent: DataFrame, parent_key: str) -> DataFrame:
+    """Non-NULL keys of a parent table."""
+    return parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
 
 
 def dangling_values(child: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -118,17 +116,17 @@ def rows_holding(child: DataFrame, table: str, column: str, child_id: str, value
 def verbatim_copies(df: DataFrame, table: str) -> DataFrame:
     """Groups of rows equal in every column (NULLs equal), with their size.
 
-    Rows are grouped by a SHA-256 digest of their JSON form (NULLs kept,
-    so NULL and '' differ), so only digests and first values are shuffled,
-    not whole rows with their long texts.
+    Rows are grouped by their first value and a SHA-256 digest of their JSON
+    form (NULLs kept, so NULL and '' differ), so whole rows with their long
+    texts are not shuffled.
     """
     first = df.columns[0]
     digest = F.sha2(
         F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256
     )
     return (
-        df.groupBy(digest.alias("_row"))
-        .agg(F.count(F.lit(1)).alias("n"), F.first(F.col(first).cast("string")).alias("first_value"))
+        df.groupBy(F.col(first).cast("string").alias("first_value"), digest.alias("_row"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select(F.lit(table).alias("table_name"), "first_value", "n")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fhirloom.functions.arrays import empty_array, sort_structs_nulls_last
-from fhirloom.functions.joins import bounded_broadcast
 
 CODING = T.StructType(
     [
@@ -52,22 +51,17 @@ def attach_codings(
     codings: DataFrame,
     columns: list[str],
     out: str,
-    max_broadcast_rows: int,
-    bound_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the codings of each of ``columns``, concatenated in order.
 
     Matching is exact; NULL or unmapped values add nothing, so ``out`` is
     never NULL. ``codings`` has one row per local code, so the left joins
-    never multiply rows; it is broadcast when its size allows, which keeps
-    ``df`` where it is. ``bound_by`` is the code map itself, whose row
-    count bounds the number of local codes.
+    never multiply rows.
     """
-    lookup = bounded_broadcast(codings, max_broadcast_rows, bound_by)
     cur = df
     parts = []
     for i, c in enumerate(columns):
-        side = lookup.select(F.col("local_code").alias(f"_lc{i}"), F.col("codings").alias(f"_cd{i}"))
+        side = codings.select(F.col("local_code").alias(f"_lc{i}"), F.col("codings").alias(f"_cd{i}"))
         cur = cur.join(side, cur[c] == side[f"_lc{i}"], "left").drop(f"_lc{i}")
         parts.append(F.coalesce(F.col(f"_cd{i}"), empty_array(CODING)))
     return cur.withColumn(out, F.concat(*parts)).drop(*[f"_cd{i}" for i in range(len(columns))])

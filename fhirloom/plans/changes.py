@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fhirloom.catalog import ACCESS_POLICY
 from fhirloom.config import BuildConfig, config_for
 from fhirloom.functions.curie import fails_uri_or_curie
-from fhirloom.functions.joins import bounded_broadcast
 from fhirloom.plans.consent import build_consent
 from fhirloom.plans.resources import (
     RESOURCE_COLUMNS,
@@ -67,14 +66,12 @@ def as_policies(latest: DataFrame) -> DataFrame:
     return latest.select(*ACCESS_POLICY.columns)
 
 
-def upsert_resources(current: DataFrame, changed: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def upsert_resources(current: DataFrame, changed: DataFrame) -> DataFrame:
     """Current rows whose key no changed row has, plus every changed row.
 
-    Rows of changed keys are removed with an anti join on the changed keys,
-    which are broadcast when few, so the current table is not shuffled.
+    Rows of changed keys are removed with an anti join on the changed keys.
     """
     keys = changed.select(*[F.col(k).alias(f"_{k}") for k in KEY]).distinct()
-    keys = bounded_broadcast(keys, max_broadcast_rows)
     cond = reduce(lambda a, b: a & b, [current[k] == keys[f"_{k}"] for k in KEY])
     kept = current.join(keys, cond, "left_anti")
     return kept.select(*RESOURCE_COLUMNS).unionByName(changed.select(*RESOURCE_COLUMNS))
@@ -93,7 +90,7 @@ def refresh_stored(
     the new folder once it is committed.
     """
     current = read_resources(spark, root)
-    refreshed = upsert_resources(current, changed_consents(changes, harmony, cfg), cfg.broadcast_max_rows)
+    refreshed = upsert_resources(current, changed_consents(changes, harmony, cfg))
     write_resources(refreshed, root)
     return read_resources(spark, root)
 

@@ -60,9 +60,7 @@ def consent_extensions(access_policy: DataFrame, cfg: BuildConfig) -> DataFrame:
 def consent_purposes(access_policy: DataFrame, harmony: DataFrame, cfg: BuildConfig) -> DataFrame:
     """``(access_policy_id, purpose)`` per policy row, repeats kept."""
     codings = codings_by_local_code(harmony)
-    with_purpose = attach_codings(
-        access_policy, codings, PURPOSE_COLUMNS, "purpose", cfg.broadcast_max_rows, harmony
-    )
+    with_purpose = attach_codings(access_policy, codings, PURPOSE_COLUMNS, "purpose")
     return with_purpose.select("access_policy_id", "purpose")
 
 
@@ -99,21 +97,15 @@ def consent_rows(
     cfg: BuildConfig,
     purpose_columns: list[str] = PURPOSE_COLUMNS,
 ) -> DataFrame:
-    """Staged policies with pooled, sorted extensions and coded purposes.
-
-    Extensions are pooled before the coding lookup so that the broadcast
-    joins run once per row after the two pooling branches are unioned.
-    """
+    """Staged policies with pooled, sorted extensions and coded purposes."""
     staged = stage_consent(access_policy, cfg).withColumn("extension", in_row_extensions(cfg))
-    pooled = pool_arrays_by_key(staged, "id", "extension", cfg.broadcast_max_rows)
+    pooled = pool_arrays_by_key(staged, "id", "extension")
     pooled = pooled.withColumn(
         "extension",
         sort_structs_nulls_last(F.col("extension"), ["url", "valueMarkdown", "valueUrl"]),
     )
     codings = codings_by_local_code(harmony)
-    return attach_codings(
-        pooled, codings, purpose_columns, "purpose", cfg.broadcast_max_rows, harmony
-    )
+    return attach_codings(pooled, codings, purpose_columns, "purpose")
 
 
 def build_consent(

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from fhirloom.config import BuildConfig, config_for
 from fhirloom.functions.arrays import drop_empty_arrays, empty_array, sort_structs_nulls_last
 from fhirloom.functions.curie import curie_prefix, registry_key
-from fhirloom.functions.joins import bounded_broadcast
 from fhirloom.operators.identifiers import IDENTIFIER
 from fhirloom.operators.terminology import CODING, attach_codings, codings_by_local_code
 from fhirloom.plans.consent import consent_document, consent_rows
@@ -68,9 +67,9 @@ def optional(condition: Column, element: Column) -> Column:
     return F.filter(F.array(element), lambda e: condition)
 
 
-def registry_systems(prefix_fhir_systems: DataFrame, max_rows: int) -> DataFrame:
+def registry_systems(prefix_fhir_systems: DataFrame) -> DataFrame:
     """``(_key, _systems)``: every system of a normalized prefix, one row per prefix."""
-    grouped = (
+    return (
         prefix_fhir_systems.select(
             registry_key(F.col("curie_prefix")).alias("_key"), F.col("fhir_system").alias("system")
         )
@@ -78,7 +77,6 @@ def registry_systems(prefix_fhir_systems: DataFrame, max_rows: int) -> DataFrame
         .groupBy("_key")
         .agg(F.collect_list(F.struct("system")).alias("_systems"))
     )
-    return bounded_broadcast(grouped, max_rows, prefix_fhir_systems)
 
 
 def resolved_identifiers(value: Column, systems: Column) -> Column:
@@ -95,9 +93,9 @@ def build_consent_extended(
 ) -> DataFrame:
     rows = consent_rows(access_policy, harmony, cfg)
     rows = attach_codings(
-        rows, codings_by_local_code(harmony), ["disease_limitation"], "_disease", cfg.broadcast_max_rows, harmony
+        rows, codings_by_local_code(harmony), ["disease_limitation"], "_disease"
     )
-    systems = registry_systems(prefix_fhir_systems, cfg.broadcast_max_rows)
+    systems = registry_systems(prefix_fhir_systems)
     rows = rows.withColumn("_prefix", curie_prefix(F.col("data_use_accession")))
     rows = rows.join(systems, rows["_prefix"] == systems["_key"], "left")
     base = F.transform(
@@ -192,13 +190,13 @@ def build_research_study_extended(
     )
 
 
-def link_codings(link: DataFrame, harmony: DataFrame, max_rows: int) -> DataFrame:
+def link_codings(link: DataFrame, harmony: DataFrame) -> DataFrame:
     """``(access_policy_id, _modifier_codings)``: codings of every linked modifier.
 
     Modifiers are taken in code order, each one's codings in coding order;
     unmapped modifiers add nothing.
     """
-    codings = bounded_broadcast(codings_by_local_code(harmony), max_rows, harmony)
+    codings = codings_by_local_code(harmony)
     mapped = link.join(codings, link["data_use_modifier"] == codings["local_code"], "inner")
     items = mapped.select(
         "access_policy_id",
@@ -227,9 +225,9 @@ def build_consent_with_modifier_links(
     """
     rows = consent_rows(access_policy, harmony, cfg, purpose_columns=["data_use_permission"])
     rows = attach_codings(
-        rows, codings_by_local_code(harmony), ["disease_limitation"], "_dis", cfg.broadcast_max_rows, harmony
+        rows, codings_by_local_code(harmony), ["disease_limitation"], "_dis"
     )
-    linked = link_codings(modifier_links, harmony, cfg.broadcast_max_rows)
+    linked = link_codings(modifier_links, harmony)
     rows = rows.join(linked, "access_policy_id", "left").withColumn(
         "purpose",
         F.concat("purpose", F.coalesce("_modifier_codings", empty_array(CODING)), "_dis"),

@@ -2,8 +2,8 @@
 
 Registry entries are keyed by ``(class, normalized prefix)``; an entry may
 narrow itself to a program and to a value pattern. An entry with neither is
-the group's catch-all. The registry is a lookup, broadcast after a size
-check, so external ids are never shuffled to meet it.
+the group's catch-all. The registry is a small lookup, which
+Spark broadcasts to the external ids.
 """
 
 from __future__ import annotations
@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fhirloom.catalog import PROGRAMS
-from fhirloom.config import BROADCAST_MAX_ROWS
 from fhirloom.functions.curie import curie_prefix, curie_rest, registry_key
-from fhirloom.functions.joins import bounded_broadcast
 from fhirloom.operators.identifiers import link_rows
 from fhirloom.sources.tables import read_source
 
@@ -25,7 +23,7 @@ def registry_entries(registry: DataFrame) -> DataFrame:
         registry_key(F.col("curie_prefix")).alias("_key"),
         "position",
         "program",
-        "value_pattern",
+        strict_end(F.col("value_pattern")).alias("value_pattern"),
         "fhir_system",
     )
 
@@ -33,10 +31,7 @@ def registry_entries(registry: DataFrame) -> DataFrame:
 def resolve_all_external_ids(links: DataFrame, registry: DataFrame) -> DataFrame:
     """Every link row paired with each entry of its class and prefix; none gives NULLs."""
     keyed = links.withColumn("prefix", curie_prefix(F.col("external_id")))
-    entries = bounded_broadcast(
-        registry_entries(registry).select("_class", "_key", "fhir_system", "position"),
-        BROADCAST_MAX_ROWS,
-    )
+    entries = registry_entries(registry).select("_class", "_key", "fhir_system", "position")
     cond = (keyed["class"] == entries["_class"]) & (keyed["prefix"] == entries["_key"])
     return keyed.join(entries, cond, "left").select(
         "class", "owner_id", "external_id", "prefix", "fhir_system", "position"
@@ -55,7 +50,6 @@ def registry_prefix_coverage(links: DataFrame, registry: DataFrame) -> DataFrame
         .groupBy("_class", "_key")
         .agg(F.count(F.lit(1)).alias("_entries"))
     )
-    entries = bounded_broadcast(entries, BROADCAST_MAX_ROWS, registry)
     cond = (counted["class"] == entries["_class"]) & (counted["prefix"] == entries["_key"])
     joined = counted.join(entries, cond, "left")
     n = F.coalesce(F.col("_entries"), F.lit(0)).cast("bigint")
@@ -79,10 +73,9 @@ def owner_programs(study_program: DataFrame, subject: DataFrame) -> DataFrame:
     studies = pairs.groupBy(F.col("study_id").alias("owner_id")).agg(
         F.collect_set("program").alias("programs")
     ).select(F.lit("study").alias("class"), "owner_id", "programs")
-    small = bounded_broadcast(pairs, BROADCAST_MAX_ROWS)
     subjects = (
         subject.select("subject_id", "study_id")
-        .join(small, "study_id")
+        .join(pairs, "study_id")
         .groupBy(F.col("subject_id").alias("owner_id"))
         .agg(F.collect_set("program").alias("programs"))
         .select(F.lit("subject").alias("class"), "owner_id", "programs")
@@ -91,13 +84,16 @@ def owner_programs(study_program: DataFrame, subject: DataFrame) -> DataFrame:
 
 
 def strict_end(pattern: Column) -> Column:
-    """The pattern with each unescaped ``$`` made to mean the very end of the text.
+    """The pattern with each ``$`` that is an anchor made to mean the very end of the text.
+
+    A ``$`` that is escaped or inside a character class is a plain character.
 
     Java's ``$`` also matches before a final line break, so ``x1`` followed
     by a newline would pass ``^x\\d+$``; a trailing newline is part of the
     value here, as it is for the CURIE rule.
     """
-    return F.regexp_replace(pattern, r"(?<!\\)\$", r"\\z")
+    before = r"(?:\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|[^\\\[$])*"
+    return F.regexp_replace(pattern, rf"\G({before})\$", r"$1\\z")
 
 
 def _rank_key(e: Column) -> Column:
@@ -131,7 +127,6 @@ def resolve_scoped_external_ids(
             ).alias("_entries")
         )
     )
-    groups = bounded_broadcast(groups, BROADCAST_MAX_ROWS, registry)
     cond = (keyed["class"] == groups["_class"]) & (keyed["_prefix"] == groups["_key"])
     with_entries = keyed.join(groups, cond, "left")
     with_programs = with_entries.join(
@@ -145,7 +140,7 @@ def resolve_scoped_external_ids(
             F.array_contains(F.col("programs"), e["program"]), F.lit(False)
         )
         pattern_ok = e["value_pattern"].isNull() | F.coalesce(
-            F.regexp_like(F.col("_rest"), strict_end(e["value_pattern"])), F.lit(False)
+            F.regexp_like(F.col("_rest"), e["value_pattern"]), F.lit(False)
         )
         return program_ok & pattern_ok
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fhirloom.config import BROADCAST_MAX_ROWS, config_for
-from fhirloom.functions.joins import bounded_broadcast
+from fhirloom.config import config_for
 from fhirloom.plans.resources import build_resources, read_resource_inputs
 from fhirloom.sources.tables import read_source
 
@@ -31,22 +30,13 @@ def program_policies(study: DataFrame, study_program: DataFrame, program: str) -
     return study.join(members, "study_id", "left_semi").select("access_policy_id")
 
 
-def _keys(policies: DataFrame, max_rows: int) -> DataFrame:
-    keys = policies.select(F.col("access_policy_id").alias("_policy")).where(
-        F.col("_policy").isNotNull()
-    )
-    return bounded_broadcast(keys, max_rows)
-
-
-def rows_under_policies(
-    df: DataFrame, policies: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def rows_under_policies(df: DataFrame, policies: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``access_policy_id`` is in ``policies``; NULL never matches.
 
     A semi join: each row appears at most once however often its policy is
-    listed, and a small policy set is broadcast so ``df`` is not shuffled.
+    listed.
     """
-    keys = _keys(policies, max_rows)
+    keys = policies.select(F.col("access_policy_id").alias("_policy")).where(F.col("_policy").isNotNull())
     return df.join(keys, df["access_policy_id"] == keys["_policy"], "left_semi")
 
 
@@ -75,12 +65,9 @@ def study_with_consent(study: DataFrame, access_policy: DataFrame) -> DataFrame:
     """Each study row paired with the Consent of every policy row with its policy id.
 
     A left join: a study without such a policy keeps one row with a NULL
-    consent. The policy side is a thin id column, broadcast when its size
-    allows; otherwise both sides shuffle and adaptive execution splits a
-    policy shared by very many studies.
+    consent. Adaptive execution splits a policy shared by very many studies.
     """
     consents = access_policy.select(F.col("access_policy_id").alias("consent_id"))
-    consents = bounded_broadcast(consents, BROADCAST_MAX_ROWS)
     joined = study.join(consents, study["access_policy_id"] == consents["consent_id"], "left")
     return joined.select("study_id", "access_policy_id", "consent_id")
 

@@ -55,11 +55,12 @@ def build_resources(
 def write_resources(df: DataFrame, root: str) -> str:
     """Store a new version partitioned by type, sorted by policy within files.
 
-    Sorting by ``access_policy_id`` inside each file gives Parquet row
+    The sort begins with the partition column, or the write would sort anew and
+    lose it. Sorting by ``access_policy_id`` inside each file gives Parquet row
     groups tight min/max statistics, so policy-scoped extraction skips most
     of them.
     """
-    return write_version(df, root, partition_by=["resource_type"], sort_within=["access_policy_id"])
+    return write_version(df, root, partition_by=["resource_type"], sort_within=["resource_type", "access_policy_id"])
 
 
 def read_resources(spark: SparkSession, root: str) -> DataFrame:

@@ -119,9 +119,7 @@ def stage_study_external_ids(
     study_external_id: DataFrame, prefix_fhir_systems: DataFrame, cfg: BuildConfig
 ) -> DataFrame:
     """Each study external id with the system its prefix resolves to."""
-    resolved = resolve_systems(
-        study_external_id, prefix_fhir_systems, "external_id", cfg.broadcast_max_rows
-    )
+    resolved = resolve_systems(study_external_id, prefix_fhir_systems, "external_id")
     return resolved.select(
         F.col("Study_study_id").alias("study_id"),
         "external_id",

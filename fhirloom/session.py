@@ -2,8 +2,8 @@
 
 Jobs never use a machine-local folder: stored tables, quarantines and
 checkpoints go under the shared folder the cluster names in
-``spark.checkpoint.dir``. Only a session without that setting (a test, a
-laptop) gets a folder of its own.
+``spark.checkpoint.dir``. Only a session in one process (a test, a laptop) gets
+a folder of its own without that setting; on a cluster its absence is an error.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if sc is not None and sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
+    if sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="fhirloom-")
     if sc is not None:
         sc.setCheckpointDir(local)

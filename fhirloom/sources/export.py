@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_TABLE_NAME = "fhir_resource"
-DEFAULT_RECORDS_PER_FILE = 1000
+DEFAULT_RECORDS_PER_FILE = 1_000_000
 
 
 def json_line(columns: list[str], document: str) -> Column:

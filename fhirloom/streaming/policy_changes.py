@@ -67,7 +67,7 @@ def start_consent_stream(
             return
         changed = build_consent(as_policies(updated), harmony, cfg)
         current = read_current(spark, table, RESOURCE_COLUMNS)
-        write_version(upsert_resources(current, changed, cfg.broadcast_max_rows), table)
+        write_version(upsert_resources(current, changed), table)
 
     stream = newest_states(stream_source(spark, changes_path, POLICY_CHANGE, files_per_trigger))
     writer = (

@@ -39,13 +39,13 @@ def test_suite_covers_more_supplied_tables(spark, sf_small):
     )
     demographics.write.parquet(f"{folder}/demographics.parquet")
     family_external_id.write.parquet(f"{folder}/family_external_id.parquet")
-    for name in ("access_policy", "study", "subject", "study_program"):
+    for name in sc.REQUIRED:
         spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     tables = sc.load(spark, folder)
-    assert set(tables) == {"access_policy", "study", "subject", "study_program", "demographics", "family_external_id"}
+    assert set(tables) == {*sc.REQUIRED, "demographics", "family_external_id"}
     report = {
         (r.table_name, r.column, r.check): r.failures
-        for r in sc.source_check_suite(tables, 1000).collect()
+        for r in sc.source_check_suite(tables).collect()
     }
     assert report[("demographics", "sex", "accepted_values")] == 1
     assert report[("demographics", "ethnicity", "not_null")] == 1

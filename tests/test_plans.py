@@ -89,7 +89,7 @@ def test_hot_foreign_key_is_counted_not_shuffled(spark):
     subjects = [(f"pt-{i}", "participant", None, None, "sd-missing" if i % 3 == 0 else "sd-1") for i in range(300)]
     subject = spark.createDataFrame(subjects, SUBJECT.schema)
     study = spark.createDataFrame([("sd-1",) + (None,) * 10], STUDY.schema)
-    found = dangling_values(subject, "study_id", parent_keys(study, "study_id", 1000)).collect()
+    found = dangling_values(subject, "study_id", parent_keys(study, "study_id")).collect()
     assert [(r.value, r.n) for r in found] == [("sd-missing", 100)]
 
 
