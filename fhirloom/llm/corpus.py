@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fhirloom.session import run_dir
 
 #: Text that one step of a vectorised operator holds in memory, in bytes.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
