@@ -158,14 +158,14 @@ def encode(documents: DataFrame, ranks_path: str | None = None, chunk: int = CHU
     return short.union(joined.select("doc_id", F.flatten("parts.ids").alias("ids")))
 
 
-def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """``encoded`` with ``ids`` replaced by ``data``: the bytes of its tokens, joined.
+def decode(encoded: DataFrame, ranks_path: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """``encoded`` with ``data``, the bytes of its tokens joined, in place of ``ids`` or beside them.
 
     Bytes rather than text, since ids cut from the middle of a text need not be
     whole characters. Null ids give no bytes; an unknown id is an error.
     """
     ranks = _ranks(encoded.sparkSession, ranks_path)
-    kept = [c for c in encoded.columns if c not in ("ids", "data")]
+    kept = [c for c in encoded.columns if c != "data" and (keep_ids or c != "ids")]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _vocabulary(ranks.value).__getitem__
@@ -176,7 +176,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(data, pa.binary())], [*kept, "data"])
 
     fields = ", ".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in kept)
-    return encoded.select(*kept, "ids").mapInArrow(join, f"{fields}, data binary")
+    return encoded.mapInArrow(join, f"{fields}, data binary")
 
 
 def _lists(column: pa.ListArray) -> Iterator[list[int]]:
@@ -195,9 +195,8 @@ def round_trip(documents: DataFrame, keep_ids: bool = False) -> DataFrame:
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
         ids,
-        *([ids.alias("token_ids")] if keep_ids else []),
     )
-    return decode(encoded).withColumn("decoded_sha256", F.sha2("data", 256)).drop("data")
+    return decode(encoded, keep_ids=keep_ids).withColumn("decoded_sha256", F.sha2("data", 256)).drop("data")
 
 
 def tokenize_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -180,4 +180,4 @@ def test_pipeline_stages_keep_the_columns(spark, documents, sf_small):
         docs = stage(spark, docs, sf_small)
         assert docs.columns == documents.columns
     result = corpus_pipeline.run(spark, sf_small).collect()
-    assert result and all(r.n_tokens == len(r.token_ids) for r in result)
+    assert result and all(r.n_tokens == len(r.ids) for r in result)
