@@ -5,11 +5,14 @@
 
 Without ``--out`` the job runs and its row count is printed. The result is
 written by the executors; nothing but the count comes back to the driver.
+Jobs that keep tables or stream progress do so under ``--root``: naming the same
+folder again replaces its tables, or goes on where the stream stopped.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +67,27 @@ JOBS = {
     "diff_resource_builds": changes.diff_resource_builds_job,
     "export_resource_table_json": exports.export_resource_table_json_job,
     "export_resource_payloads_ndjson": exports.export_resource_payloads_ndjson_job,
+    "check_not_null": source_checks.check_not_null_job,
+    "check_unique_keys": source_checks.check_unique_keys_job,
+    "check_link_pairs_unique": source_checks.check_link_pairs_unique_job,
+    "check_accepted_values": source_checks.check_accepted_values_job,
+    "check_curie_format": source_checks.check_curie_format_job,
+    "check_uri_format": source_checks.check_uri_format_job,
+    "check_field_lengths": source_checks.check_field_lengths_job,
+    "consent_purpose_codings": consent.consent_purpose_codings_job,
+    "consent_extensions": consent.consent_extensions_job,
+    "study_identifier_rows": research_study.study_identifier_rows_job,
+    "study_identifiers": research_study.study_identifiers_job,
+    "concept_mappings": lookups.concept_mappings_job,
+    "curie_prefixes": lookups.curie_prefixes_job,
+    "resources_for_policies": release.resources_for_policies_job,
+    "extract_policy_scope": release.extract_policy_scope_job,
+    "study_with_consent": release.study_with_consent_job,
+    "identifier_system_fanout": analysis.identifier_system_fanout_job,
+    "write_tables_csv": exports.write_tables_csv_job,
+    "flatten_fixture_sections": fixtures.flatten_fixture_sections_job,
+    "route_fixture_records": fixtures.route_fixture_records_job,
+    "stage_biosample_as_text": staging.stage_biosample_as_text_job,
     "load_fixture_documents": fixtures.load_fixture_documents_job,
     "check_fixture_expectations": fixtures.check_fixture_expectations_job,
     "fixture_build_and_export": fixtures.fixture_build_and_export_job,
@@ -78,9 +102,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", help="folder holding <table>.parquet for each source table")
     parser.add_argument("--out", help="new folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--root", help="folder of the job's stored tables and progress")
+    parser.add_argument("--policies", nargs="*", help="access policy ids to release")
     args = parser.parse_args(argv)
+    options = {k: v for k in ("root", "policies") if (v := getattr(args, k)) is not None}
+    for name in options.keys() - inspect.signature(JOBS[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no --{name}")
     spark = SparkSession.builder.appName(f"fhirloom-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.source_dir)
+    result = JOBS[args.job](spark, args.source_dir, **options)
     if args.out:
         writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":

@@ -24,7 +24,7 @@ from fhirloom.plans.resources import (
     write_resources,
 )
 from fhirloom.session import run_dir
-from fhirloom.sources.store import write_version
+from fhirloom.sources.store import read_current, write_version
 from fhirloom.sources.tables import read_source
 
 POLICY_VALUES = [c for c in ACCESS_POLICY.columns if c != "access_policy_id"]
@@ -142,11 +142,15 @@ def validate_policy_changes_job(spark: SparkSession, source_dir: str) -> DataFra
     return spark.read.parquet(path).select("change_id", "access_policy_id", "reasons")
 
 
-def upsert_resources_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_resources_incremental_job(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
+    """Refresh the resource table at ``root`` from the change feed; build it first if it is new."""
     cfg = config_for(spark)
     tables = read_resource_inputs(spark, source_dir)
-    root = run_dir(spark, "fhir_resource")
-    build_and_store(spark, tables, root, cfg)
+    root = root or run_dir(spark, "fhir_resource")
+    if read_current(spark, root) is None:
+        build_and_store(spark, tables, root, cfg)
     changes = read_source(spark, source_dir, "policy_change")
     return refresh_stored(spark, root, changes, tables["harmony"], cfg)
 

@@ -1,8 +1,8 @@
 """Policy-scoped extraction: what may be released under a set of access policies.
 
 The release set is a DataFrame of policy ids (repeats change nothing). The
-jobs take the policies of every study in one program, a typical release
-unit, so the set is derived from the data and grows with it.
+jobs take a list of policies; without one they release the policies of every
+study in one program, a typical release unit.
 """
 
 from __future__ import annotations
@@ -72,7 +72,9 @@ def study_with_consent(study: DataFrame, access_policy: DataFrame) -> DataFrame:
     return joined.select("study_id", "access_policy_id", "consent_id")
 
 
-def _release_set(spark: SparkSession, source_dir: str) -> DataFrame:
+def _release_set(spark: SparkSession, source_dir: str, policies: list[str] | None) -> DataFrame:
+    if policies is not None:
+        return policy_list(spark, policies)
     return program_policies(
         read_source(spark, source_dir, "study"),
         read_source(spark, source_dir, "study_program"),
@@ -80,16 +82,20 @@ def _release_set(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def resources_for_policies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def resources_for_policies_job(
+    spark: SparkSession, source_dir: str, policies: list[str] | None = None
+) -> DataFrame:
     resources = build_resources(read_resource_inputs(spark, source_dir), config_for(spark))
-    return resources_for_policies(resources, _release_set(spark, source_dir))
+    return resources_for_policies(resources, _release_set(spark, source_dir, policies))
 
 
-def extract_policy_scope_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_policy_scope_job(
+    spark: SparkSession, source_dir: str, policies: list[str] | None = None
+) -> DataFrame:
     return extract_policy_scope(
         read_source(spark, source_dir, "subject"),
         read_source(spark, source_dir, "biosample"),
-        _release_set(spark, source_dir),
+        _release_set(spark, source_dir, policies),
     )
 
 

@@ -19,7 +19,7 @@ from fhirloom.plans.consent import build_consent
 from fhirloom.plans.research_study import build_research_study
 from fhirloom.session import run_dir
 from fhirloom.sources.store import read_current, write_version
-from fhirloom.sources.tables import read_sources
+from fhirloom.sources.tables import read_source, read_sources
 
 RESOURCE_COLUMNS = ["id", "resource_type", "access_policy_id", "resource"]
 RESOURCE_TYPES = ("Consent", "ResearchStudy")
@@ -115,9 +115,10 @@ def build_and_store(
     return stored
 
 
-def build_fhir_resources_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_fhir_resources_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the resource table at ``root``; without it, store a new table of this run alone."""
     tables = read_resource_inputs(spark, source_dir)
-    return build_and_store(spark, tables, run_dir(spark, "fhir_resource"), config_for(spark))
+    return build_and_store(spark, tables, root or run_dir(spark, "fhir_resource"), config_for(spark))
 
 
 def build_resources_drop_empty_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,8 +127,13 @@ def build_resources_drop_empty_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def list_resources_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = read_resource_inputs(spark, source_dir)
-    return build_resources(tables, config_for(spark)).select("id", "resource_type", "access_policy_id")
+    """Keys of all documents; a document has the keys of its source row, so none is built."""
+    def keys(table: str, id_column: str, resource_type: str) -> DataFrame:
+        return read_source(spark, source_dir, table).select(
+            F.col(id_column).alias("id"), F.lit(resource_type).alias("resource_type"), "access_policy_id"
+        )
+
+    return keys("access_policy", "access_policy_id", "Consent").union(keys("study", "study_id", "ResearchStudy"))
 
 
 def check_resource_table_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,15 +47,17 @@ def export_payloads(
     out_dir: str,
     records_per_file: int = DEFAULT_RECORDS_PER_FILE,
     compression: str | None = None,
+    type_column: str = "resource_type",
+    document_column: str = "resource",
 ) -> str:
-    """Write each document alone per line, in one folder per ``resource_type``.
+    """Write each document alone per line, in one folder per resource type.
 
     ``compression`` (such as ``gzip``) compresses each file; the cap only
     decides how lines are split into files.
     """
     path = f"{out_dir.rstrip('/')}/payloads"
     writer = (
-        df.select("resource_type", F.col("resource").alias("value"))
+        df.select(F.col(type_column).alias("resource_type"), F.col(document_column).alias("value"))
         .write.mode("errorifexists")
         .partitionBy("resource_type")
         .option("maxRecordsPerFile", records_per_file)

@@ -1,10 +1,10 @@
 """Stored tables that are replaced by writing a new version, then committing it.
 
-A table lives in a folder: each write goes to a new ``data/<version>``
-folder, and only after it has fully succeeded is the version appended to
-the table's ``_commits`` log. Readers take the last committed version, so a
-failed write leaves the current table intact, and nothing is ever deleted
-in place.
+A table lives in a folder: each write goes to a new folder under ``data``,
+and only after it has fully succeeded is it appended to the table's
+``_commits`` log under the next version number. Readers take the highest
+committed version, so a failed write leaves the current table intact, and
+nothing is ever deleted in place. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,15 +12,29 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-COMMITS_SCHEMA = "version string, committed_at timestamp, path string"
+COMMITS_SCHEMA = "version long, committed_at timestamp, path string"
+BATCHES_SCHEMA = "batch_id long, committed_at timestamp, attempt string"
 
 
-def new_version() -> str:
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A log's entries; none before the first entry is written."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _append_log(spark: SparkSession, log: str, **entry) -> None:
+    """Append one line; logs are only ever appended to."""
+    now = F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at")
+    line = spark.range(1).select(*[F.lit(v).alias(k) for k, v in entry.items()], now)
+    line.write.mode("append").json(log)
 
 
 def write_version(
@@ -32,89 +46,59 @@ def write_version(
     options: dict[str, str] | None = None,
 ) -> str:
     """Write ``df`` as a new version of the table at ``root`` and commit it."""
-    version = new_version()
-    path = f"{root.rstrip('/')}/data/{version}"
+    path = f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     writer = out.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    commit(df.sparkSession, root, version, path)
+    last = _last_commit(df.sparkSession, root)
+    version = last["version"] + 1 if last else 1
+    _append_log(df.sparkSession, f"{root.rstrip('/')}/_commits", version=version, path=path)
     return path
 
 
-def commit(spark: SparkSession, root: str, version: str, path: str) -> None:
-    """Append one line to the commit log; the log is only ever appended to."""
-    entry = spark.range(1).select(
-        F.lit(version).alias("version"),
-        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at"),
-        F.lit(path).alias("path"),
-    )
-    entry.write.mode("append").json(f"{root.rstrip('/')}/_commits")
-
-
-def current_path(spark: SparkSession, root: str) -> str | None:
-    """The folder of the last committed version, or None for a new table."""
-    try:
-        log = spark.read.schema(COMMITS_SCHEMA).json(f"{root.rstrip('/')}/_commits")
-        last = log.orderBy(F.desc("committed_at"), F.desc("version")).select("path").first()
-    except AnalysisException:
-        return None
-    return last["path"] if last else None
+def _last_commit(spark: SparkSession, root: str):
+    log = _read_log(spark, f"{root.rstrip('/')}/_commits", COMMITS_SCHEMA)
+    return log.orderBy(F.desc("version"), F.desc("committed_at")).first()
 
 
 def read_current(
     spark: SparkSession, root: str, columns: list[str] | None = None, fmt: str = "parquet"
 ) -> DataFrame | None:
-    """The current version of the table, columns in ``columns`` order."""
-    path = current_path(spark, root)
-    if path is None:
+    """The current version of the table, columns in ``columns`` order; None for a new table."""
+    last = _last_commit(spark, root)
+    if last is None:
         return None
-    df = spark.read.format(fmt).load(path)
+    df = spark.read.format(fmt).load(last["path"])
     return df.select(*columns) if columns else df
 
 
-BATCHES_SCHEMA = "batch_id long, committed_at timestamp, path string"
-
-
-def append_batch(df: DataFrame, root: str, batch_id: int) -> str | None:
+def append_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     """Append one micro-batch to an append-only table, exactly once per batch id.
 
-    The batch is written to a fresh folder and then recorded in the table's
-    batch log. A replayed batch that is already recorded is skipped; one
-    that failed before being recorded is written again to a new folder, and
-    the unrecorded partial folder is never read.
+    The batch is written to a folder of its own and then recorded in the
+    table's batch log. A replayed batch that is already recorded is skipped
+    (False); one that failed before being recorded is written again to a new
+    folder, and the unrecorded partial folder is never read.
     """
-    if batch_id in committed_batches(df.sparkSession, root):
-        return None
-    path = f"{root.rstrip('/')}/data/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    entry = df.sparkSession.range(1).select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("committed_at"),
-        F.lit(path).alias("path"),
-    )
-    entry.write.mode("append").json(f"{root.rstrip('/')}/_batches")
-    return path
+    spark, log = df.sparkSession, f"{root.rstrip('/')}/_batches"
+    if not _read_log(spark, log, BATCHES_SCHEMA).where(F.col("batch_id") == batch_id).isEmpty():
+        return False
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/data/batch_id={batch_id}/attempt={attempt}")
+    _append_log(spark, log, batch_id=batch_id, attempt=attempt)
+    return True
 
 
-def _batch_log(spark: SparkSession, root: str) -> list:
-    try:
-        log = spark.read.schema(BATCHES_SCHEMA).json(f"{root.rstrip('/')}/_batches")
-        return log.orderBy("committed_at").collect()
-    except AnalysisException:
-        return []
-
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All recorded batches of an append-only table, with their ``batch_id``.
 
-def committed_batches(spark: SparkSession, root: str) -> set[int]:
-    return {r["batch_id"] for r in _batch_log(spark, root)}
-
-
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All recorded batches of an append-only table (first record per batch id)."""
-    paths: dict[int, str] = {}
-    for r in _batch_log(spark, root):
-        paths.setdefault(r["batch_id"], r["path"])
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths.values())
+    Only the table's folder is named to Spark; the log picks the recorded
+    attempts by a join, so neither passes through the driver.
+    """
+    log = _read_log(spark, f"{root.rstrip('/')}/_batches", BATCHES_SCHEMA)
+    if log.isEmpty():
+        return spark.createDataFrame([], f"{schema}, batch_id long")
+    rows = spark.read.schema(f"{schema}, batch_id long, attempt string").parquet(f"{root.rstrip('/')}/data")
+    return rows.join(log.select("attempt"), "attempt", "left_semi").drop("attempt")

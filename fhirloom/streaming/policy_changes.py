@@ -6,9 +6,11 @@ change_id)``, and in update mode each micro-batch emits only the policies
 whose newest state changed. There is no watermark, because a change that
 arrives days late must still win when it is newest; the state is one row
 per policy. Each micro-batch rebuilds the Consent documents of those
-policies and merges them into the stored table as a new version. Progress
-and state live in the query's checkpoint, so a restart resumes where it
-stopped, and replaying a batch rewrites the same documents.
+policies and appends them, once per batch, to the table's changes; nothing
+already stored is rewritten. Readers merge the newest document of each
+changed policy over the first build, and ``publish_consent`` stores that
+merge as the table's new version. Progress and state live in the query's
+checkpoint, so a restart resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from fhirloom.plans.changes import LATEST_COLUMNS, as_policies, change_reasons,
 from fhirloom.plans.consent import build_consent
 from fhirloom.plans.resources import RESOURCE_COLUMNS
 from fhirloom.session import run_dir
-from fhirloom.sources.store import read_current, write_version
+from fhirloom.sources.store import append_batch, read_batches, read_current, write_version
 from fhirloom.sources.streams import stream_source
 from fhirloom.sources.tables import read_source, table_path
 
@@ -49,43 +51,56 @@ def start_consent_stream(
     available_now: bool = True,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream; the stored Consent table lives at ``<root>/consent``.
+    """Start the stream; ``current_consent`` reads the documents it keeps under ``root``.
 
-    The table is first built from ``access_policy`` unless it already has a
-    committed version (a restart).
+    They are first built from ``access_policy``, unless that was done by an
+    earlier run on ``root``.
     """
-    table = f"{root}/consent"
-    if read_current(spark, table) is None:
-        write_version(build_consent(access_policy, harmony, cfg), table)
+    if read_current(spark, f"{root}/first_build") is None:
+        write_version(build_consent(access_policy, harmony, cfg), f"{root}/first_build")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         # The batch's new states are written once, so the document build
         # reads them back instead of re-running the stateful step.
-        path = write_version(batch, f"{root}/updates/batch-{batch_id}")
-        updated = spark.read.parquet(path)
-        if updated.isEmpty():
-            return
-        changed = build_consent(as_policies(updated), harmony, cfg)
-        current = read_current(spark, table, RESOURCE_COLUMNS)
-        write_version(upsert_resources(current, changed), table)
+        updated = spark.read.parquet(write_version(batch, f"{root}/updates/batch-{batch_id}"))
+        append_batch(build_consent(as_policies(updated), harmony, cfg), f"{root}/changed", batch_id)
 
     stream = newest_states(stream_source(spark, changes_path, POLICY_CHANGE, files_per_trigger))
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(append)
         .option("checkpointLocation", f"{root}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def stored_consent(spark: SparkSession, root: str) -> DataFrame:
+def current_consent(spark: SparkSession, root: str) -> DataFrame:
+    """The first build with every changed policy's newest document merged over it."""
+    schema = ", ".join(f"{c} string" for c in RESOURCE_COLUMNS)
+    newest = (
+        read_batches(spark, f"{root}/changed", schema)
+        .groupBy("id")
+        .agg(F.max_by(F.struct(*RESOURCE_COLUMNS), "batch_id").alias("r"))
+        .select("r.*")
+    )
+    return upsert_resources(read_current(spark, f"{root}/first_build", RESOURCE_COLUMNS), newest)
+
+
+def publish_consent(spark: SparkSession, root: str) -> DataFrame:
+    """Store the current documents as the new version of ``<root>/consent`` and return it."""
+    write_version(current_consent(spark, root), f"{root}/consent")
     return read_current(spark, f"{root}/consent", RESOURCE_COLUMNS)
 
 
-def stream_policy_changes_to_consent_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the stream over the whole feed once, then return the stored Consent rows."""
-    root = run_dir(spark, "consent_stream")
+def stream_policy_changes_to_consent_job(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
+    """Take in the changes that arrived since the last run on ``root``, then publish.
+
+    Without ``root`` the job starts afresh in a new folder.
+    """
+    root = root or run_dir(spark, "consent_stream")
     query = start_consent_stream(
         spark,
         table_path(source_dir, "policy_change"),
@@ -95,7 +110,7 @@ def stream_policy_changes_to_consent_job(spark: SparkSession, source_dir: str) -
         config_for(spark),
     )
     query.awaitTermination()
-    return stored_consent(spark, root)
+    return publish_consent(spark, root)
 
 
 def start_change_quarantine_stream(

@@ -125,3 +125,8 @@ def test_pattern_end_anchor_means_end_of_text(spark):
     )
     got = df.select(F.regexp_like("v", strict_end(F.col("p"))).alias("m"), "want").collect()
     assert all(r.m == r.want for r in got)
+
+
+def test_check_suite_reads_each_table_once(spark, sf_small):
+    plan = formatted(source_checks.run_source_check_suite_job(spark, sf_small))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == len(source_checks.REQUIRED)

@@ -77,3 +77,13 @@ def test_drop_empty_matches_reference_sql(spark, odd_dir):
 
 def test_validation_matches_reference_sql(spark, odd_dir):
     assert_same(rs.validate_fhir_resources_job(spark, odd_dir), duck(odd_dir), render("resource_problems"))
+
+
+def test_second_run_replaces_the_table(spark, sf_small, odd_dir):
+    from fhirloom.plans.resources import build_fhir_resources_job, read_resources
+    from fhirloom.session import run_dir
+
+    root = run_dir(spark, "replace-test")
+    build_fhir_resources_job(spark, sf_small, root)
+    second = build_fhir_resources_job(spark, odd_dir, root)
+    assert sorted(map(str, read_resources(spark, root).collect())) == sorted(map(str, second.collect()))

@@ -5,11 +5,11 @@ from fhirloom.sources.store import append_batch, read_batches, read_current, wri
 def test_replayed_batch_is_written_once(spark):
     root = run_dir(spark, "batches-test")
     df = spark.range(5).selectExpr("cast(id as string) as v")
-    assert append_batch(df, root, 0) is not None
-    assert append_batch(df, root, 0) is None
+    assert append_batch(df, root, 0)
+    assert not append_batch(df, root, 0)
     # A folder written without being recorded (a failed attempt) is never read.
-    df.write.parquet(f"{root}/data/batch-1-partial")
-    assert append_batch(spark.range(2).selectExpr("cast(id as string) as v"), root, 1) is not None
+    df.write.parquet(f"{root}/data/batch_id=1/attempt=partial")
+    assert append_batch(spark.range(2).selectExpr("cast(id as string) as v"), root, 1)
     assert read_batches(spark, root, "v string").count() == 7
 
 
@@ -22,3 +22,20 @@ def test_current_version_moves_only_on_commit(spark):
     assert read_current(spark, root).count() == 3
     write_version(spark.range(4), root)
     assert read_current(spark, root).count() == 4
+
+
+def test_version_numbers_outlive_a_clock_set_back(spark, monkeypatch):
+    from datetime import datetime, timezone
+
+    from fhirloom.sources import store
+
+    class EarlierClock:
+        @staticmethod
+        def now(zone):
+            return datetime(2001, 1, 1, tzinfo=timezone.utc)
+
+    root = run_dir(spark, "clock-test")
+    write_version(spark.range(3), root)
+    monkeypatch.setattr(store, "datetime", EarlierClock)
+    write_version(spark.range(5), root)
+    assert read_current(spark, root).count() == 5

@@ -52,7 +52,7 @@ def test_consent_stream_resumes_after_stop(spark, odd_dir):
     pcs.start_consent_stream(spark, landing, policies, harmony, root, cfg, files_per_trigger=1).awaitTermination()
     _stage_files(parts, landing)
     pcs.start_consent_stream(spark, landing, policies, harmony, root, cfg, files_per_trigger=1).awaitTermination()
-    assert_same(pcs.stored_consent(spark, root), duck(odd_dir), render("streamed_consent"))
+    assert_same(pcs.current_consent(spark, root), duck(odd_dir), render("streamed_consent"))
 
 
 def test_fixture_stream_matches_batch_load(spark, odd_dir):
@@ -84,3 +84,39 @@ def test_change_quarantine_stream_equals_batch(spark, odd_dir):
 
     assert sorted(map(key, streamed.collect())) == sorted(map(key, batch.collect()))
     assert batch.count() > 0
+
+
+def _files(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names}
+
+
+def test_consent_stream_resumes_and_rewrites_nothing_stored(spark, odd_dir, tmp_path):
+    root = f"{run_dir(spark, 'stream-job-test')}/state"
+    changes = read_source(spark, odd_dir, "policy_change")
+    policy = changes.where("access_policy_id IS NOT NULL").first().access_policy_id
+    feed = tmp_path / "policy_change"
+    changes.where("access_policy_id = '%s'" % policy).coalesce(1).write.parquet(str(feed))
+
+    def run():
+        query = pcs.start_consent_stream(
+            spark, str(feed), read_source(spark, odd_dir, "access_policy"), read_source(spark, odd_dir, "harmony"),
+            root, BuildConfig(),
+        )
+        query.awaitTermination()
+        return sum(p["numInputRows"] for p in query.recentProgress)
+
+    assert run() == changes.where("access_policy_id = '%s'" % policy).count()
+    before = _files(f"{root}/first_build")
+    changes.where("access_policy_id IS NULL OR access_policy_id <> '%s'" % policy).write.mode("append").parquet(str(feed))
+    assert run() == changes.where("access_policy_id IS NULL OR access_policy_id <> '%s'" % policy).count()
+    assert _files(f"{root}/first_build") == before
+    assert_same(pcs.publish_consent(spark, root), duck(odd_dir), render("streamed_consent"))
+
+
+def test_jobs_go_on_at_their_root(spark, odd_dir):
+    root = run_dir(spark, "job-root-test")
+    for _ in range(2):
+        df = pcs.stream_policy_changes_to_consent_job(spark, odd_dir, root=f"{root}/consent")
+        assert_same(df, duck(odd_dir), render("streamed_consent"))
+        df = fds.stream_load_fixture_documents_job(spark, odd_dir, root=f"{root}/fixtures")
+        assert_same(df, duck(odd_dir), render("fixture_load_report"))
