@@ -252,6 +252,7 @@ def _external_ids(name: str, owner: str, parent: str, dtype: T.DataType = S) ->
 
 
 OTHER_TABLES = (
+    table("record", ("id",), c("id", dtype=INT, req=True), c("access_policy_id"), c("study_id")),
     table("concept", ("concept_curie",), c("concept_curie", req=True, curie=True), c("display")),
     table(
         "file_hash",

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pool_arrays_by_key(df: DataFrame, key: str, arr: str) -> DataFrame:
+def pool_arrays_by_key(df: DataFrame, key: str, arr: str, unique: bool = False) -> DataFrame:
     """Give each row the concatenated ``arr`` elements of every row with its key.
 
     Arrays are pooled for keys that more than one row holds; a row whose key
     is unique keeps its own. A NULL key matches nothing, so such a row gets
-    an empty array. Element order is left to the caller.
+    an empty array. Element order is left to the caller. Where keys are known
+    to be ``unique`` there is nothing to pool, and no row is shuffled.
     """
+    own = F.when(F.col(key).isNull(), F.filter(F.col(arr), lambda e: F.lit(False))).otherwise(F.col(arr))
+    if unique:
+        return df.withColumn(arr, own)
     pooled = (
         df.groupBy(F.col(key).alias("_key"))
         .agg(F.count(F.lit(1)).alias("_rows"), F.flatten(F.collect_list(arr)).alias("_pooled"))
         .where((F.col("_rows") > 1) & F.col("_key").isNotNull())
         .select("_key", "_pooled")
     )
-    own = F.when(F.col(key).isNull(), F.filter(F.col(arr), lambda e: F.lit(False))).otherwise(F.col(arr))
     joined = df.join(pooled, df[key] == pooled["_key"], "left")
     return joined.withColumn(arr, F.coalesce("_pooled", own)).select(*df.columns)

@@ -78,7 +78,15 @@ def upsert_resources(current: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def changed_consents(changes: DataFrame, harmony: DataFrame, cfg: BuildConfig) -> DataFrame:
-    return build_consent(as_policies(latest_policy_changes(changes)), harmony, cfg)
+    """Consent documents of every policy in the feed, in its newest state.
+
+    The newest states are written once, since the refresh reads the documents
+    twice: for their keys and for themselves.
+    """
+    latest = as_policies(latest_policy_changes(changes))
+    path = write_version(latest, run_dir(changes.sparkSession, "latest_policies"))
+    stored = changes.sparkSession.read.schema(latest.schema).parquet(path)
+    return build_consent(stored, harmony, cfg, unique_ids=True)
 
 
 def refresh_stored(

@@ -96,10 +96,11 @@ def consent_rows(
     harmony: DataFrame,
     cfg: BuildConfig,
     purpose_columns: list[str] = PURPOSE_COLUMNS,
+    unique_ids: bool = False,
 ) -> DataFrame:
     """Staged policies with pooled, sorted extensions and coded purposes."""
     staged = stage_consent(access_policy, cfg).withColumn("extension", in_row_extensions(cfg))
-    pooled = pool_arrays_by_key(staged, "id", "extension")
+    pooled = pool_arrays_by_key(staged, "id", "extension", unique_ids)
     pooled = pooled.withColumn(
         "extension",
         sort_structs_nulls_last(F.col("extension"), ["url", "valueMarkdown", "valueUrl"]),
@@ -109,10 +110,17 @@ def consent_rows(
 
 
 def build_consent(
-    access_policy: DataFrame, harmony: DataFrame, cfg: BuildConfig, as_struct: bool = False
+    access_policy: DataFrame,
+    harmony: DataFrame,
+    cfg: BuildConfig,
+    as_struct: bool = False,
+    unique_ids: bool = False,
 ) -> DataFrame:
-    """``(id, resource_type, access_policy_id, resource)``, one per policy row."""
-    rows = consent_rows(access_policy, harmony, cfg)
+    """``(id, resource_type, access_policy_id, resource)``, one per policy row.
+
+    ``unique_ids`` states that no two rows share a policy id, which saves pooling.
+    """
+    rows = consent_rows(access_policy, harmony, cfg, unique_ids=unique_ids)
     doc = consent_document(cfg)
     return rows.select(
         F.col("id"),

@@ -4,8 +4,8 @@
   registry) and the disease limitation as an extension, coded when the code
   map knows it, as text otherwise.
 * ResearchStudy: title, description, ``partOf``, short-name and DOI
-  identifiers, and acknowledgement, website, citation and associated-party
-  (program) extensions.
+  identifiers, and acknowledgement, website, citation, design and
+  associated-party (program) extensions.
 * Consent purposes from a link table that holds several data-use modifiers
   per policy instead of one scalar modifier.
 
@@ -25,7 +25,7 @@ from fhirloom.operators.identifiers import IDENTIFIER
 from fhirloom.operators.terminology import CODING, attach_codings, codings_by_local_code
 from fhirloom.plans.consent import consent_document, consent_rows
 from fhirloom.plans.research_study import research_study_document, study_identifiers
-from fhirloom.sources.tables import read_source
+from fhirloom.sources.tables import read_if_supplied, read_source
 
 DOI_SYSTEM = "https://doi.org"
 CONCEPT = T.StructType([T.StructField("coding", T.ArrayType(CODING))])
@@ -116,17 +116,25 @@ def build_consent_extended(
     )
 
 
+def values_by_study(link: DataFrame, out: str) -> DataFrame:
+    """Distinct values of a (study id, value) link table, sorted, as array ``out`` of study ``<out>_of``."""
+    study, value = link.columns
+    return link.groupBy(F.col(study).alias(f"{out}_of")).agg(F.array_sort(F.collect_set(value)).alias(out))
+
+
 def build_research_study_extended(
     study: DataFrame,
     study_external_id: DataFrame,
     study_program: DataFrame,
     prefix_fhir_systems: DataFrame,
     cfg: BuildConfig,
+    study_design: DataFrame | None = None,
 ) -> DataFrame:
     """ResearchStudy with descriptive fields, more identifiers and extensions.
 
-    The pooled identifier list and each study's programs are both keyed by
-    study id, so they join the study rows on one partitioning.
+    The pooled identifier list and each study's programs and designs are all
+    keyed by study id, so they join the study rows on one partitioning.
+    ``study_design`` (``StudyMetadata_study_id``, ``study_design``) is optional.
     """
     base = study.select(
         F.col("study_id").alias("id"), "access_policy_id",
@@ -136,12 +144,15 @@ def build_research_study_extended(
     idents = study_identifiers(study, study_external_id, prefix_fhir_systems, cfg).select(
         F.col("study_id").alias("_iid"), F.col("identifiers").alias("identifier")
     )
-    programs = study_program.groupBy(F.col("Study_study_id").alias("_pid")).agg(
-        F.array_sort(F.collect_set("program")).alias("_programs")
-    )
+    programs = values_by_study(study_program, "_programs")
     joined = base.join(idents, base["id"] == idents["_iid"], "left").join(
-        programs, base["id"] == programs["_pid"], "left"
+        programs, base["id"] == programs["_programs_of"], "left"
     )
+    if study_design is None:
+        joined = joined.withColumn("_designs", empty_array(T.StringType()))
+    else:
+        designs = values_by_study(study_design, "_designs")
+        joined = joined.join(designs, joined["id"] == designs["_designs_of"], "left")
     short_name = optional(
         F.col("study_short_name").isNotNull(),
         F.struct(
@@ -157,14 +168,15 @@ def build_research_study_extended(
         F.concat(F.coalesce("identifier", empty_array(IDENTIFIER)), short_name, doi), ["system", "value"]
     )
     party = F.transform(
-        F.coalesce("_programs", F.array().cast("array<string>")),
-        lambda p: extension(cfg.associated_party_url, text=p),
+        F.coalesce("_programs", empty_array(T.StringType())), lambda p: extension(cfg.associated_party_url, text=p)
     )
+    design = F.transform(F.coalesce("_designs", empty_array(T.StringType())), lambda d: extension(cfg.study_design_url, text=d))
     extensions = F.concat(
         optional(F.col("acknowledgments").isNotNull(), extension(cfg.acknowledgement_url, markdown=F.col("acknowledgments"))),
         optional(F.col("website").isNotNull(), extension(cfg.website_url, web=F.col("website"))),
         optional(F.col("citation_statement").isNotNull(), extension(cfg.citation_url, markdown=F.col("citation_statement"))),
         party,
+        design,
     )
     part_of = optional(
         F.col("parent_study").isNotNull(),
@@ -254,4 +266,5 @@ def build_research_study_extended_job(spark: SparkSession, source_dir: str) -> D
         read_source(spark, source_dir, "study_program"),
         read_source(spark, source_dir, "prefix_fhir_systems"),
         config_for(spark),
+        read_if_supplied(spark, source_dir, "study_metadata_study_design"),
     )

@@ -6,6 +6,7 @@ such as ``0000101`` never turns into a number.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,16 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def read_if_supplied(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    """The table, or None if it does not exist; one that cannot be read is an error."""
+    try:
+        return read_source(spark, source_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_catalog_table(spark: SparkSession, table_name: str, name: str) -> DataFrame:
     """A source kept as a catalog table (``spark.table``), shaped to its declaration.
 

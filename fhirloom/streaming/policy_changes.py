@@ -63,7 +63,7 @@ def start_consent_stream(
         # The batch's new states are written once, so the document build
         # reads them back instead of re-running the stateful step.
         updated = spark.read.parquet(write_version(batch, f"{root}/updates/batch-{batch_id}"))
-        append_batch(build_consent(as_policies(updated), harmony, cfg), f"{root}/changed", batch_id)
+        append_batch(build_consent(as_policies(updated), harmony, cfg, unique_ids=True), f"{root}/changed", batch_id)
 
     stream = newest_states(stream_source(spark, changes_path, POLICY_CHANGE, files_per_trigger))
     writer = (

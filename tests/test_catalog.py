@@ -12,8 +12,8 @@ def test_catalog_declares_every_check():
         "curie": sum(len(s.curie) for s in SOURCE_TABLES.values()),
         "uri": sum(len(s.uri) for s in SOURCE_TABLES.values()),
     }
-    assert len(SOURCE_TABLES) == 67
-    assert sum(counts.values()) == 370
+    assert len(SOURCE_TABLES) == 68
+    assert sum(counts.values()) == 372
     for spec in SOURCE_TABLES.values():
         for fk in spec.foreign_keys:
             assert fk.parent_table in SOURCE_TABLES, fk
