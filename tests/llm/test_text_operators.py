@@ -136,6 +136,12 @@ def test_automaton_holds_exactly_the_substrings():
         for s in word:
             if s not in moves[state]:
                 return False
+def test_copies_of_one_text_do_not_reject_the_others(spark):
+    rows = [(i, prose(i, 200), "a") for i in range(40)] + [(i, prose(0, 200), "a") for i in range(40, 200)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(judged) == 200 and all(r.kept for r in judged)
+
+
             state = moves[state][s]
         return True
 
