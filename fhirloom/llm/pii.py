@@ -67,7 +67,9 @@ def _mod97(found: Column) -> Column:
 class Kind:
     """One kind of personal data.
 
-    ``needs`` is text without which the pattern cannot match; ``score`` is what
+    ``needs`` is text without which the pattern cannot match. With ``whole``,
+    ``pattern`` finds only where a span may begin, and ``whole`` how far it goes,
+    so that a span that fails hides none that begins inside it. ``score`` is what
     a confirmed span has before its context counts, ``near`` the words that add
     to it and ``against`` those that take from it.
     """
@@ -79,6 +81,7 @@ class Kind:
     score: float = 1.0
     near: str = ""
     against: str = ""
+    whole: str = ""
 
 
 # A run that fails at its first character fails at every later one, so matches
@@ -91,8 +94,44 @@ BASE = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", _luhn),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", _phone_length),
 )
+#: Countries by the length of their account numbers.
+_ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account_number() -> str:
+    """Groups of four up to the length that the country fixes; for other countries, as far as they go."""
+    forms = []
+    for length, countries in _ACCOUNT_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    others = rf"(?!{'|'.join(_ACCOUNT_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"^(?:{'|'.join(forms)}|{others})\b"
+
+
+#: Characters that hold the longest account number with its spaces, and the one after it.
+_WHOLE = 48
 EXTRA = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", "", _mod97),
+    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]{4}){2})", "", _mod97, whole=_account_number()),
     Kind(
         "national_id",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -126,6 +165,13 @@ def _found(text: Column, kind: Kind) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     spans = F.when(F.size(matches) > 0, F.aggregate(pairs, nothing, place)["spans"])
+    if kind.whole:
+
+        def extended(s: Column) -> Column:
+            found = F.regexp_extract(F.substr(text, s["start"] + 1, F.lit(_WHOLE)), kind.whole, 0)
+            return F.struct(s["start"].alias("start"), (s["start"] + F.length(found)).alias("end"), found.alias("found"))
+
+        spans = F.transform(spans, extended)
     if kind.confirmed:
         spans = F.filter(spans, lambda s: kind.confirmed(s["found"]))
 
@@ -147,8 +193,7 @@ def _found(text: Column, kind: Kind) -> Column:
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with ``spans``: array of (kind, start, end, score) by kind, then start.
 
-    Offsets count characters; the end is exclusive. Spans of different kinds may
-    overlap. A null or empty text has no spans. An input column named ``spans``
+    Offsets count characters; the end is exclusive. Spans may overlap. A null or empty text has no spans. An input column named ``spans``
     is replaced.
     """
     text = F.coalesce("text", F.lit(""))

@@ -89,6 +89,23 @@ def test_context_and_checksums_decide_ambiguous_spans(spark):
     assert all(masked[i] == cases[i] for i in (1, 3, 5, 7))
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Specimen account numbers, put into made-up text.
+    numbers = [
+        "BE68 5390 0754 7034",
+        "AT61 1904 3002 3457 3201",
+        "ES91 2100 0418 4502 0005 1332",
+        "SE45 5000 0000 0583 9825 7466",
+        "PL61 1090 1014 0000 0712 1981 2874",
+        "NO93 8601 1117 947",
+        "BE68539007547034",
+    ]
+    around = ["{} BIC GKCC", "{} 12 days", "{}", "REF {} {} VAT", "ID42 {} A"]
+    cases = [(text.replace("{}", n), text.replace("{}", "<iban>")) for n in numbers for text in around]
+    frame = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in pii.mask_personal_data(frame).collect()} == {i: c[1] for i, c in enumerate(cases)}
+
+
 def test_masking_keeps_rows_and_columns(documents, no_documents):
     assert pii.mask_personal_data(documents).columns == documents.columns
     assert pii.mask_personal_data(documents).count() == documents.count()
