@@ -231,7 +231,7 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known &= ~twin[row]
         begin = np.flatnonzero(known & np.concatenate([[True], ~known[:-1] | (row[1:] != row[:-1])]))
         stop = np.flatnonzero(known & np.concatenate([~known[1:] | (row[1:] != row[:-1]), [True]]))
-        single = np.flatnonzero(~known & (deal[row] >= 0))
+        single = np.flatnonzero(~known & ~twin[row] & (deal[row] >= 0))
         which = np.concatenate([begin, single])
         size = np.concatenate([stop - begin + 1, np.ones(len(single), np.int64)])
         head = place[row[which]] & ~np.int64((1 << (_START_BITS + _COUNT_BITS)) - 1)

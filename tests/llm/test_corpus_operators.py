@@ -128,11 +128,11 @@ def test_repeated_text_is_removed_to_the_byte(documents, no_documents, texts):
 def test_a_lead_dealt_to_several_tasks_gives_the_same_result(spark, monkeypatch):
     passage = "".join(chr(97 + (i * i + i // 7) % 26) for i in range(150))
     rows = [(i, f"{i * 7919 % 1000:05d}" * 30 + passage + f"{i:04d}" * 30) for i in range(60)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    frame = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")  # the first row comes twice
     whole = sorted(substrings.without_repeats(frame).collect())
     monkeypatch.setattr(substrings, "GROUP", 5)
     assert sorted(substrings.without_repeats(frame).collect()) == whole
-    assert all(r.n_removed >= 150 for r in whole[1:])
+    assert all(r.n_removed >= 150 for r in whole if r.doc_id > 0)
 
 
 def test_search_against_scoring_every_document(documents, no_documents, texts):
