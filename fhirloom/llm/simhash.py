@@ -248,9 +248,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, di
 
 
 def distinct_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """One row of ``documents`` for each group of near-duplicates: that of the smallest ``doc_id``."""
-    firsts = near_duplicates(documents, shingle_words, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    """One row of ``documents`` for each group of near-duplicates: that of the smallest ``doc_id``.
+
+    A null ``doc_id`` comes after all others. Texts that share a ``doc_id`` are
+    told apart by their hash, and each stays unless it duplicates another.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("text_key"))
+    grouped = near_duplicates(documents.select(key.alias("doc_id"), "text"), shingle_words, distance)
+    firsts = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return documents.withColumn("_key", key).join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*documents.columns)
 
 
 def near_duplicate_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:

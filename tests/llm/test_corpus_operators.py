@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fhirloom.llm import components, mixing, search, sharding, simhash, substrings, warc
+from tests.llm.conftest import prose
 
 
 def test_shards_are_a_permutation(documents, no_documents):
@@ -88,6 +89,13 @@ def test_near_duplicates_against_all_pairs(documents, no_documents, texts):
     assert simhash.near_duplicates(no_documents).collect() == []
 
 
+def test_documents_without_an_id_of_their_own_are_kept(spark):
+    a, b, c, d = (prose(i, 100) for i in range(4))
+    rows = [(None, a), (None, a), (None, b), (1, c), (2, c), (2, d), (2, d), (None, d)]
+    kept = simhash.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (1, c), (2, d)])
+
+
 @pytest.mark.parametrize("distance, block", [(0, 4096), (1, 4096), (3, 5), (4, 4096)])
 def test_links_keep_fingerprints_connected(spark, monkeypatch, distance, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
