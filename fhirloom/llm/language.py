@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fhirloom.llm.corpus import joined_bytes, read_table, text_steps
 
-#: Bounds of the sample from which a language is learned: rows drawn, the longest text among them, bytes used.
+#: Bounds of the sample from which a language is learned: rows drawn, characters taken of each text, bytes used.
 SAMPLE_ROWS = 200
 SAMPLE_TEXT = 20_000
 SAMPLE_BYTES = 32_000
@@ -124,11 +124,11 @@ class PhraseCounter:
 def learn(labelled: DataFrame, rows: int = SAMPLE_ROWS, most: int = SAMPLE_BYTES) -> PhraseCounter | None:
     """Automata from rows with ``doc_id``, ``text`` and a non-null ``lang``; None if no text is usable.
 
-    The sample is bounded: of each language about ``rows`` texts of at most
-    ``SAMPLE_TEXT`` characters, picked by a hash of ``doc_id``, of which the
+    The sample is bounded: of each language about ``rows`` texts, picked by a hash
+    of ``doc_id``, each with its first ``SAMPLE_TEXT`` characters, of which the
     first ``most`` bytes are used.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_TEXT))
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
         return None
@@ -136,7 +136,9 @@ def learn(labelled: DataFrame, rows: int = SAMPLE_ROWS, most: int = SAMPLE_BYTES
     shares = usable.sparkSession.createDataFrame(
         [(k, int(min(1.0, rows / n) * 1_000_000) + 1) for k, n in sizes.items()], "lang string, share long"
     )
-    sample = usable.join(F.broadcast(shares), "lang").where(drawn < F.col("share")).select("lang", "doc_id", "text")
+    sample = usable.join(F.broadcast(shares), "lang").where(drawn < F.col("share")).select(
+        "lang", "doc_id", F.substring("text", 1, SAMPLE_TEXT).alias("text")
+    )
     texts: dict[str, list[str]] = {}
     for r in sorted(sample.collect(), key=lambda r: (r.lang, r.doc_id, r.text)):
         texts.setdefault(r.lang, []).append(r.text)

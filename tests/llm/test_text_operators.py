@@ -136,6 +136,12 @@ def test_noise_is_rejected_and_prose_is_kept(spark):
     assert {r.doc_id for r in judged if r.base_failed} == {61, 62}
 
 
+def test_copies_of_one_text_do_not_reject_the_others(spark):
+    rows = [(i, prose(i, 200), "a") for i in range(40)] + [(i, prose(0, 200), "a") for i in range(40, 200)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(judged) == 200 and all(r.kept for r in judged)
+
+
 def test_quality_of_odd_rows(documents, no_documents):
     assert quality.judge(documents).count() == documents.count()
     good = quality.good_documents(documents)
@@ -153,12 +159,6 @@ def test_automaton_holds_exactly_the_substrings():
         for s in word:
             if s not in moves[state]:
                 return False
-def test_copies_of_one_text_do_not_reject_the_others(spark):
-    rows = [(i, prose(i, 200), "a") for i in range(40)] + [(i, prose(0, 200), "a") for i in range(40, 200)]
-    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
-    assert len(judged) == 200 and all(r.kept for r in judged)
-
-
             state = moves[state][s]
         return True
 
@@ -187,6 +187,14 @@ def test_languages_are_told_apart_on_unseen_documents(spark, sf_small):
     assert len(unseen) > 20 and sum(r.lang == r.lang_pred for r in unseen) >= 0.95 * len(unseen)
 
 
+def test_a_language_of_long_texts_alone_is_learned(spark):
+    short, long = "the cat sat on the mat and ", "der hund lag unter dem tisch "
+    rows = [(i, short * 5, "en") for i in range(5)] + [(i, long * 1000, "de") for i in range(5, 8)]
+    counter = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    unseen = spark.createDataFrame([(1, "unter dem tisch lag der hund"), (2, "on the mat sat the cat")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(unseen, counter).collect()} == {1: "de", 2: "en"}
+
+
 def test_language_of_odd_rows(documents, no_documents):
     found = {r.doc_id: r for r in language.identify(documents, language.learn(documents)).collect()}
     assert {i for i, r in found.items() if r.lang_pred == "und"} == {44, 45, 46, 50}
