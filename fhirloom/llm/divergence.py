@@ -17,7 +17,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fhirloom.llm.corpus import joined_bytes, read_table, stored, text_steps
@@ -25,11 +25,10 @@ from fhirloom.llm.ordering import running_totals
 
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
-SCALE = 1_000_000_000
 #: Terms in one transducer. A larger vocabulary is cut into several, and text is read once for each.
 BLOCK_TERMS = 1 << 20
-#: Counts that a task holds before it passes them on.
-HELD = 1 << 19
+#: Counts, and terms found, that a task holds before it passes them on.
+HELD, HELD_TERMS = 1 << 19, 1 << 22
 #: Ends the name of a language before a term; no term has this byte.
 _END = b"\0"
 _LETTER = np.array([65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
@@ -210,13 +209,14 @@ def _counter(sent, offset: int):
         transducer = sent.value
         entries: dict[str, tuple[int, int]] = {}
         groups: dict[tuple[str, str], int] = {}
-        codes, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        held: list[np.ndarray] = []
 
         def result() -> pa.RecordBatch:
-            names = list(groups)
-            of = (codes // BLOCK_TERMS).tolist()
-            columns = [pa.array([names[g][k] for g in of], pa.string()) for k in (0, 1)]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(codes % BLOCK_TERMS + offset), pa.array(times)], ["lang", "source", "place", "n"])
+            codes, n = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+            group, place = np.divmod(codes, BLOCK_TERMS)
+            names = [pa.array([pair[k] for pair in groups], pa.string()).take(pa.array(group)) for k in (0, 1)]
+            held.clear()
+            return pa.RecordBatch.from_arrays([*names, pa.array(place + offset), pa.array(n)], ["lang", "source", "place", "n"])
 
         for step in text_steps(batches):
             data, offsets = joined_bytes(step.column("text"))
@@ -232,47 +232,63 @@ def _counter(sent, offset: int):
             group = np.array([groups.setdefault(pair, len(groups)) for pair in zip(langs, sources)], np.int64)
             text = np.searchsorted(offsets, starts, side="right") - 1
             found = places(transducer, data, starts, ends, np.array([entries[x] for x in langs], np.int64)[text])
-            new, n = np.unique((group[text] * BLOCK_TERMS + found)[found >= 0], return_counts=True)
-            codes, where = np.unique(np.concatenate([codes, new]), return_inverse=True)
-            times = np.bincount(where, np.concatenate([times, n]), len(codes)).astype(np.int64)
-            if len(codes) > HELD:
+            held.append((group[text] * BLOCK_TERMS + found)[found >= 0])
+            if sum(map(len, held)) > HELD_TERMS:
                 yield result()
-                codes, times = codes[:0], times[:0]
         yield result()
 
     return count
 
 
-def _share(n: Column, total: Column) -> Column:
-    """One more than the billionths that ``n`` is of ``total``, in whole numbers of any size."""
-    wide = "decimal(38,0)"
-    return F.lit(1).cast("long") + F.call_function("div", n.cast("decimal(28,0)") * F.lit(SCALE).cast("decimal(10,0)"), total.cast(wide))
+def shares(n: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """One more than the billionths, rounded down, that ``n`` is of ``total``; digit groups keep large counts exact."""
+    result = np.zeros_like(n + total)
+    for _ in range(3):
+        digits, n = np.divmod(n * 1000, total)
+        result = result * 1000 + digits
+    return result + 1
 
 
-def _difference(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), p + q)
+def _differences(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
 
 
-def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums the difference of every two sources of a language over one part of its vocabulary."""
-    sums: dict[str, np.ndarray] = {}
-    for batch in batches:
-        langs = batch.column("lang").dictionary_encode()
-        for code, lang in enumerate(langs.dictionary.to_pylist()):
-            part = batch.filter(pc.equal(langs.indices, code))
-            absent = np.array(part.column("absent")[0].as_py(), np.int64)
-            held = part.column("held")
-            number, share = (held.flatten().field(k).to_numpy() for k in (0, 1))
-            shares = np.tile(absent, (len(part), 1))
-            shares[np.repeat(np.arange(len(part)), pc.list_value_length(held)), number] = share
-            total = sums.setdefault(lang, np.zeros((len(absent), len(absent)), np.int64))
-            for i in range(len(absent)):
-                one = shares[:, i : i + 1]
-                total[i] += ((one - shares) ** 2 // (one + shares)).sum(axis=0)
-    for lang, total in sums.items():
-        number, other = np.divmod(np.arange(total.size), len(total))
-        columns = [pa.array([lang] * total.size), *map(pa.array, (number, other, total.ravel()))]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "number", "other", "value"])
+def _comparer(top: int):
+    """Compares sources over one part of the vocabulary.
+
+    For every two sources of a language it gives the sum of their differences, and for
+    every source the ``top`` terms that it uses most beyond its language.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        best: dict[tuple[str, int], np.ndarray] = {}
+        for batch in batches:
+            langs = batch.column("lang").dictionary_encode()
+            for code, lang in enumerate(langs.dictionary.to_pylist()):
+                part = batch.filter(pc.equal(langs.indices, code))
+                bases = np.array(part.column("bases")[0].as_py(), np.int64)
+                held, place = part.column("held"), part.column("place").to_numpy()
+                number, n = (held.flatten().field(k).to_numpy() for k in (0, 1))
+                used = np.zeros((len(part), len(bases)), np.int64)
+                used[np.repeat(np.arange(len(part)), pc.list_value_length(held)), number] = n
+                usual = shares(used.sum(axis=1) + 2, part.column("lang_base").to_numpy())
+                share = shares(used + 2, bases)
+                total = sums.setdefault(lang, np.zeros((len(bases), len(bases)), np.int64))
+                for i in range(len(bases)):
+                    total[i] += _differences(share[:, i : i + 1], share).sum(axis=0)
+                    own = np.flatnonzero((used[:, i] > 0) & (share[:, i] > usual))
+                    found = np.stack([-_differences(share[own, i], usual[own]), place[own]], axis=1)
+                    found = np.concatenate([best.get((lang, i), found[:0]), found])
+                    best[lang, i] = found[np.lexsort(found.T[::-1])[:top]]
+        rows = [(lang, i, other, None, value) for lang, total in sums.items() for (i, other), value in np.ndenumerate(total)]
+        rows += [(lang, i, None, place, -value) for (lang, i), found in best.items() for value, place in found.tolist()]
+        kinds = [pa.string(), *[pa.int64()] * 4]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)], ["lang", "number", "other", "place", "value"]
+        )
+
+    return compare
 
 
 def audit(documents: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TERMS) -> DataFrame:
@@ -297,25 +313,26 @@ def audit(documents: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TER
         .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), spare.alias("spare"))
         .withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1),
         "sources",
-    ).withColumn("base", F.greatest(F.col("total") + F.col("spare"), F.lit(1)))
+    )
+    base = F.greatest(F.col("total") + F.col("spare"), F.lit(1))
     langs = sources.groupBy("lang").agg(
-        F.sort_array(F.collect_list(F.struct("number", _share(F.lit(2), F.col("base")).alias("share")))).getField("share").alias("absent"),
+        F.sort_array(F.collect_list(F.struct("number", base.alias("base")))).getField("base").alias("bases"),
         (F.sum("total") + F.max("spare")).alias("lang_base"),
     )
-    by_term = stored(
-        counts.join(sources, ["lang", "source"])
+    by_term = (
+        counts.join(sources.select("lang", "source", "number"), ["lang", "source"])
         .groupBy("lang", "place")
-        .agg(F.collect_list(F.struct("number", _share(F.col("n") + 2, F.col("base")).alias("share"))).alias("held"), F.sum("n").alias("n"))
-        .join(langs, "lang"),
-        "shares",
+        .agg(F.collect_list(F.struct("number", "n")).alias("held"))
+        .join(langs, "lang")
     )
-
-    sums = (
-        by_term.select("lang", "held", "absent")
-        .mapInArrow(_pair_sums, "lang string, number long, other long, value long")
-        .groupBy("lang", "number", "other")
-        .agg(F.sum("value").alias("value"))
+    found = stored(
+        by_term.select("lang", "place", "held", "bases", "lang_base").mapInArrow(
+            _comparer(top), "lang string, number long, other long, place long, value long"
+        ),
+        "comparisons",
     )
+
+    sums = found.where("other is not null").groupBy("lang", "number", "other").agg(F.sum("value").alias("value"))
     others = sources.select("lang", F.col("source").alias("item"), F.col("number").alias("other"))
     pairs = (
         sources.join(others, "lang")
@@ -325,11 +342,9 @@ def audit(documents: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TER
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")))
     )
 
-    usual = _share(F.col("n") + 2, F.col("lang_base"))
     best = (
-        by_term.select("lang", "place", usual.alias("usual"), F.explode("held").alias("one"))
-        .where("one.share > usual")
-        .select("lang", "place", "one.number", _difference(F.col("one.share"), F.col("usual")).alias("value"))
+        found.where("place is not null")
+        .select("lang", "number", "place", "value")
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "number").orderBy(F.desc("value"), "place")))
         .where(F.col("rank") <= top)
     )

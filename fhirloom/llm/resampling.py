@@ -46,7 +46,7 @@ def _thinned(counts: Counter, most: int) -> Counter:
     """At most ``most`` counts, all lessened alike; whatever is more frequent than one in ``most`` always stays."""
     if len(counts) <= most:
         return counts
-    least = sorted(counts.values(), reverse=True)[most]
+    least = int(np.partition(np.fromiter(counts.values(), np.int64), -most - 1)[-most - 1])
     return Counter({key: n - least for key, n in counts.items() if n > least})
 
 

@@ -147,7 +147,7 @@ def _audit(rows, least, top):
 @pytest.mark.parametrize("block, held", [(1 << 20, 1 << 19), (25, 5)])
 def test_divergence_against_plain_counts(spark, documents, no_documents, monkeypatch, block, held):
     monkeypatch.setattr(divergence, "BLOCK_TERMS", block)
-    monkeypatch.setattr(divergence, "HELD", held)
+    monkeypatch.setattr(divergence, "HELD_TERMS", held)
     rows = [(r.lang or "", r.source or "", r.text or "") for r in documents.collect()]
     # Made-up languages: one whose name begins with another's, one of a single word, one without any.
     rows += [("a\0b", "s1", "the the naïve of"), ("a\0b", "s2", "the naïve"), ("z", "s1", "Été"), ("z", "s3", "ÉTÉ été"), ("none", "s1", "1 2"), ("none", "s2", "")]
@@ -158,6 +158,13 @@ def test_divergence_against_plain_counts(spark, documents, no_documents, monkeyp
         assert divergence.audit(no_documents).collect() == []
 
 
+def test_shares_of_large_counts_are_exact():
+    import numpy as np
+
+    n, total = np.array([[2, 10**15 // 3], [7 * 10**12 + 1, 4]]), np.array([9 * 10**15, 10**15 // 3])
+    assert divergence.shares(n, total).tolist() == [[1 + 10**9 * a // b for a, b in zip(row, total.tolist())] for row in n.tolist()]
+
+
 def test_transducer_numbers_exactly_its_terms():
     import numpy as np
 
