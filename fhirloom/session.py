@@ -10,9 +10,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+#: Steps whose jobs are submitted at the same time.
+STEPS_AT_ONCE = 8
+Result = TypeVar("Result")
+
 
 def _configured(spark: SparkSession) -> str | None:
     try:
@@ -51,3 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/fhirloom/{job}/{uuid.uuid4().hex}"
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run steps that do not depend on each other, and return their results in order.
+
+    Their Spark jobs share the cluster, so that small tables do not wait for large
+    ones. If a step fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

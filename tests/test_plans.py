@@ -130,3 +130,16 @@ def test_pattern_end_anchor_means_end_of_text(spark):
 def test_check_suite_reads_each_table_once(spark, sf_small):
     plan = formatted(source_checks.run_source_check_suite_job(spark, sf_small))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == len(source_checks.REQUIRED)
+
+
+def test_routing_reads_the_documents_once(spark, odd_dir, tmp_path):
+    from fhirloom.plans import fixtures
+    from fhirloom.sources.fixtures import flatten_sections
+
+    docs = fixtures.fixture_documents_job(spark, odd_dir)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", formatted(flatten_sections(docs)), re.M)) == 1
+    records = fixtures.store_records(docs, str(tmp_path))
+    for spec in fixtures.ROUTED_TABLES:
+        plan = formatted(fixtures.route_records(records, spec.name, spec.columns))
+        assert f"(source_table#" in plan and f"= {spec.name})]" in plan.split("PartitionFilters")[1].split("\n")[0]
+        assert "fixture_document" not in plan
