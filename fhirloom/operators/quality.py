@@ -8,8 +8,9 @@ key checks a single grouped count, and foreign keys an anti join each.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fhirloom.functions.curie import fails_uri_or_curie
@@ -144,33 +145,53 @@ class ModelCheck:
     def column(self) -> str:
         return ",".join(self.columns)
 
+    @property
+    def in_row(self) -> bool:
+        """Whether a row fails by itself, without being compared with others."""
+        return self.check in ("not_null", "accepted_values")
+
+    def fails(self) -> Column:
+        """Whether a row fails an in-row check."""
+        value = F.col(self.columns[0])
+        return value.isNull() if self.check == "not_null" else value.isNotNull() & ~value.isin(*self.values)
+
+
+@dataclass(frozen=True)
+class Model:
+    """Some rows of a table, and the checks declared for them."""
+
+    name: str
+    rows: Column
+    checks: list[ModelCheck]
+
+
+REPORT_SCHEMA = "model string, column string, check string, failures long"
+
+
+def _report(parts: list[DataFrame]) -> DataFrame:
+    out = reduce(lambda a, b: a.unionByName(b), parts)
+    return out.select("model", "column", "check", "failures", (F.col("failures") == 0).alias("passed"))
+
 
-def _in_row_failures(df: DataFrame, checks: list[ModelCheck]) -> list[tuple[ModelCheck, Column]]:
-    out = []
-    for chk in checks:
-        c = F.col(chk.columns[0])
-        if chk.check == "not_null":
-            out.append((chk, F.count_if(c.isNull())))
-        elif chk.check == "accepted_values":
-            out.append((chk, F.count_distinct(F.when(c.isNotNull() & ~c.isin(*chk.values), c))))
-    return out
+def _labels(model: Model, chk: ModelCheck) -> list[Column]:
+    return [F.lit(model.name).alias("model"), F.lit(chk.column).alias("column"), F.lit(chk.check).alias("check")]
 
 
-def _key_failures(df: DataFrame, checks: list[ModelCheck]) -> DataFrame | None:
-    """Failures of all uniqueness checks of one model with a single grouped count.
+def _key_failures(df: DataFrame, models: list[Model]) -> DataFrame:
+    """Failures of all uniqueness checks on one table, with a single grouped count.
 
     Each row is unpivoted into one ``(check, key)`` row per uniqueness
-    check, where ``key`` is the array of the checked values (an all-NULL
-    single key is skipped, as NULLs are never repeated values). One
+    check of its models, where ``key`` is the array of the checked values (an
+    all-NULL single key is skipped, as NULLs are never repeated values). One
     pre-aggregated count by ``(check, key)`` then serves every check.
     """
-    keyed = [c for c in checks if c.check in ("unique", "unique_combination")]
+    keyed = [(m, chk) for m in models for chk in m.checks if not chk.in_row]
     if not keyed:
-        return None
+        return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
     entries = []
-    for i, chk in enumerate(keyed):
+    for i, (model, chk) in enumerate(keyed):
         key = F.array(*[F.col(c).cast("string") for c in chk.columns])
-        keep = F.col(chk.columns[0]).isNotNull() if chk.check == "unique" else F.lit(True)
+        keep = model.rows & F.col(chk.columns[0]).isNotNull() if chk.check == "unique" else model.rows
         entries.append(F.when(keep, F.struct(F.lit(i).alias("k"), key.alias("v"))))
     pairs = df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
     repeated = (
@@ -180,21 +201,26 @@ def _key_failures(df: DataFrame, checks: list[ModelCheck]) -> DataFrame | None:
         .groupBy("k")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    labels = df.sparkSession.range(1).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("k"), F.lit(chk.column).alias("column"), F.lit(chk.check).alias("check")
-                    )
-                    for i, chk in enumerate(keyed)
-                ]
-            )
-        )
+    declared = F.array(*[F.struct(F.lit(i).alias("k"), *_labels(m, chk)) for i, (m, chk) in enumerate(keyed)])
+    # One row for each check, so the broadcast is bounded by what is declared.
+    return df.sparkSession.range(1).select(F.inline(declared)).join(F.broadcast(repeated), "k", "left").select(
+        "model", "column", "check", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures")
     )
-    return labels.join(F.broadcast(repeated), "k", "left").select(
-        "column", "check", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("failures")
+
+
+def _in_row_failures(df: DataFrame, model: Model) -> DataFrame:
+    """Failures of a model's in-row checks in one pass: rows without a value, or distinct values outside a vocabulary."""
+    checks = [chk for chk in model.checks if chk.in_row]
+    if not checks:
+        return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
+    counts = [
+        F.count_if(chk.fails()) if chk.check == "not_null" else F.count_distinct(F.when(chk.fails(), F.col(chk.column)))
+        for chk in checks
+    ]
+    rows = F.array(
+        *[F.struct(*_labels(model, chk), F.col(f"_c{i}").cast("bigint").alias("failures")) for i, chk in enumerate(checks)]
     )
+    return df.where(model.rows).agg(*[n.alias(f"_c{i}") for i, n in enumerate(counts)]).select(F.inline(rows))
 
 
 def model_check_report(models: list[tuple[str, DataFrame, list[ModelCheck]]]) -> DataFrame:
@@ -205,25 +231,39 @@ def model_check_report(models: list[tuple[str, DataFrame, list[ModelCheck]]]) ->
     checks it declares.
     """
     parts = []
-    for model, df, checks in models:
-        in_row = _in_row_failures(df, checks)
-        if in_row:
-            counts = df.agg(*[a.alias(f"_c{i}") for i, (_, a) in enumerate(in_row)])
-            rows = F.array(
-                *[
-                    F.struct(
-                        F.lit(chk.column).alias("column"),
-                        F.lit(chk.check).alias("check"),
-                        F.col(f"_c{i}").cast("bigint").alias("failures"),
-                    )
-                    for i, (chk, _) in enumerate(in_row)
-                ]
-            )
-            parts.append(counts.select(F.inline(rows)).withColumn("model", F.lit(model)))
-        keyed = _key_failures(df, checks)
-        if keyed is not None:
-            parts.append(keyed.withColumn("model", F.lit(model)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model", "column", "check", "failures", (F.col("failures") == 0).alias("passed"))
+    for name, df, checks in models:
+        model = Model(name, F.lit(True), checks)
+        parts += [_in_row_failures(df, model), _key_failures(df, [model])]
+    return _report(parts)
+
+
+def observed(df: DataFrame, models: list[Model]) -> tuple[DataFrame, Observation]:
+    """``df``, which counts the rows that fail each in-row check while it is being written.
+
+    Write it without a further shuffle, so that a repeated task counts once.
+    """
+    seen = Observation()
+    counts = [
+        F.count_if(model.rows & chk.fails()).alias(f"{model.name}:{chk.column}:{chk.check}")
+        for model in models
+        for chk in model.checks
+        if chk.in_row
+    ]
+    return df.observe(seen, *counts), seen
+
+
+def written_check_report(stored: DataFrame, models: list[Model], seen: dict[str, int]) -> DataFrame:
+    """``(model, column, check, failures, passed)`` for a table that ``observed`` counted while it was written.
+
+    Only the columns of uniqueness checks are read again, once, and those whose
+    values turned out to break a vocabulary.
+    """
+    known, parts = [], [_key_failures(stored, models)]
+    for model in models:
+        for chk in model.checks:
+            rows = seen.get(f"{model.name}:{chk.column}:{chk.check}", 0)
+            if chk.check == "accepted_values" and rows:
+                parts.append(_in_row_failures(stored, Model(model.name, model.rows, [chk])))
+            elif chk.in_row:
+                known.append((model.name, chk.column, chk.check, rows))
+    return _report([stored.sparkSession.createDataFrame(known, REPORT_SCHEMA), *parts])

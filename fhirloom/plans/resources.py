@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fhirloom.config import BuildConfig, config_for
 from fhirloom.functions.arrays import drop_empty_arrays
-from fhirloom.operators.quality import ModelCheck, model_check_report
+from fhirloom.operators.quality import Model, ModelCheck, observed, written_check_report
 from fhirloom.operators.validation import validate_resources
 from fhirloom.plans.consent import build_consent
 from fhirloom.plans.research_study import build_research_study
@@ -67,10 +67,10 @@ def read_resources(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, root, RESOURCE_COLUMNS)
 
 
-def resource_table_checks(resources: DataFrame) -> DataFrame:
+def resource_models() -> list[Model]:
     """The declared output checks of the Consent, ResearchStudy and combined tables."""
-    def per_type(value: str) -> list[ModelCheck]:
-        return [
+    def per_type(name: str, value: str) -> Model:
+        checks = [
             ModelCheck(("id",), "not_null"),
             ModelCheck(("id",), "unique"),
             ModelCheck(("resource_type",), "not_null"),
@@ -79,6 +79,7 @@ def resource_table_checks(resources: DataFrame) -> DataFrame:
             ModelCheck(("access_policy_id",), "unique"),
             ModelCheck(("resource",), "not_null"),
         ]
+        return Model(name, F.col("resource_type") == value, checks)
 
     combined = [
         ModelCheck(("id",), "not_null"),
@@ -89,15 +90,11 @@ def resource_table_checks(resources: DataFrame) -> DataFrame:
         ModelCheck(("resource",), "not_null"),
         ModelCheck(("id", "resource_type"), "unique_combination"),
     ]
-    consent = resources.where(F.col("resource_type") == "Consent")
-    study = resources.where(F.col("resource_type") == "ResearchStudy")
-    return model_check_report(
-        [
-            ("consent", consent, per_type("Consent")),
-            ("researchstudy", study, per_type("ResearchStudy")),
-            ("resource", resources, combined),
-        ]
-    )
+    return [
+        per_type("consent", "Consent"),
+        per_type("researchstudy", "ResearchStudy"),
+        Model("resource", F.lit(True), combined),
+    ]
 
 
 def build_and_store(
@@ -107,11 +104,14 @@ def build_and_store(
     """Build, replace the stored table with a new version, check what was written.
 
     Returns the stored table. The check report is stored beside it; failing
-    checks are reported, not fatal, since real inputs often repeat keys.
+    checks are reported, not fatal, since real inputs often repeat keys. Missing
+    values are counted during the write, so no document is read again.
     """
-    path = write_resources(build_resources(tables, cfg, drop_empty), root)
+    models = resource_models()
+    built, seen = observed(build_resources(tables, cfg, drop_empty), models)
+    path = write_resources(built, root)
     stored = spark.read.parquet(path).select(*RESOURCE_COLUMNS)
-    write_version(resource_table_checks(stored).coalesce(1), f"{root}/_checks")
+    write_version(written_check_report(stored, models, seen.get).coalesce(1), f"{root}/_checks")
     return stored
 
 
@@ -137,9 +137,10 @@ def list_resources_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_resource_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Checks run on a stored build, so the documents are built only once."""
-    stored = build_fhir_resources_job(spark, source_dir)
-    return resource_table_checks(stored)
+    """The check report that a build of the resource table stores beside it."""
+    root = run_dir(spark, "fhir_resource")
+    build_fhir_resources_job(spark, source_dir, root)
+    return read_current(spark, f"{root}/_checks")
 
 
 def validate_fhir_resources_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -143,3 +143,18 @@ def test_routing_reads_the_documents_once(spark, odd_dir, tmp_path):
         plan = formatted(fixtures.route_records(records, spec.name, spec.columns))
         assert f"(source_table#" in plan and f"= {spec.name})]" in plan.split("PartitionFilters")[1].split("\n")[0]
         assert "fixture_document" not in plan
+
+
+def test_only_repeated_policies_are_pooled(spark, sf_mid):
+    from fhirloom.operators.nesting import pool_arrays_by_key
+
+    policies = read_source(spark, sf_mid, "access_policy").selectExpr("access_policy_id", "array(access_description) AS texts")
+    # Too large for a broadcast, as the policies of a large table are; the few repeated ids are not.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        plan = pool_arrays_by_key(policies, "access_policy_id", "texts")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    alone = plan.split("Union", 1)[1].split("LeftAnti", 1)[1].split("Join", 1)[0]
+    assert "BroadcastExchange" in alone and "Exchange hashpartitioning" not in alone

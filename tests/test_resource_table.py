@@ -87,3 +87,39 @@ def test_second_run_replaces_the_table(spark, sf_small, odd_dir):
     build_fhir_resources_job(spark, sf_small, root)
     second = build_fhir_resources_job(spark, odd_dir, root)
     assert sorted(map(str, read_resources(spark, root).collect())) == sorted(map(str, second.collect()))
+
+
+def test_checks_read_no_document_again(spark, odd_dir, tmp_path):
+    import contextlib
+    import io
+    import re
+
+    from fhirloom.operators.quality import observed, written_check_report
+
+    built, seen = observed(rs.build_resources(rs.read_resource_inputs(spark, odd_dir), rs.BuildConfig()), rs.resource_models())
+    stored = spark.read.parquet(rs.write_resources(built, str(tmp_path)))
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        written_check_report(stored, rs.resource_models(), seen.get).explain("formatted")
+    read = re.findall(r"ReadSchema: (struct<[^\n]*>)", printed.getvalue())
+    assert read == ["struct<id:string,access_policy_id:string>"]
+
+
+def test_values_outside_a_vocabulary_are_counted_once_each(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from fhirloom.operators.quality import Model, ModelCheck, observed, written_check_report
+
+    checks = [ModelCheck(("v",), "accepted_values", ("a",)), ModelCheck(("v",), "not_null"), ModelCheck(("v",), "unique")]
+    models = [Model("all", F.lit(True), checks), Model("late", F.col("n") > 3, checks)]
+    # Made-up rows: two unknown values, one of them twice, and a missing one.
+    for rows in ([], [(0, "a"), (1, "x"), (2, "x"), (3, "y"), (4, None), (5, "a")]):
+        df, seen = observed(spark.createDataFrame(rows, "n int, v string"), models)
+        path = f"{tmp_path}/{len(rows)}"
+        df.write.parquet(path)
+        report = written_check_report(spark.read.schema("n int, v string").parquet(path), models, seen.get)
+        found = {(r.model, r.check): r.failures for r in report.collect()}
+        assert found == {
+            ("all", "accepted_values"): 2 if rows else 0, ("all", "not_null"): 1 if rows else 0, ("all", "unique"): 2 if rows else 0,
+            ("late", "accepted_values"): 0, ("late", "not_null"): 1 if rows else 0, ("late", "unique"): 0,
+        }
