@@ -120,3 +120,33 @@ def test_jobs_go_on_at_their_root(spark, odd_dir):
         assert_same(df, duck(odd_dir), render("streamed_consent"))
         df = fds.stream_load_fixture_documents_job(spark, odd_dir, root=f"{root}/fixtures")
         assert_same(df, duck(odd_dir), render("fixture_load_report"))
+
+
+def test_a_batch_judges_only_the_keys_it_touches(spark, tmp_path):
+    from fhirloom.catalog import FIXTURE_DOCUMENT
+    from fhirloom.plans.fixtures import load_report, route_all
+
+    def document(name, *policies):
+        fields = [[{"name": "access_policy_id", "value": p}, {"name": "data_use_permission", "value": "P:1"}] for p in policies]
+        return (name, None, None, None, [{"source_table": "access_policy", "fields": f} for f in fields], None)
+
+    # Made-up documents: co-1 comes back in the second batch, a missing id in the third.
+    batches = [[document("a", "co-1", "co-2")], [document("b", "co-1", None)], [document("c", "co-3", None)], []]
+    landing, root, seen = f"{tmp_path}/docs", f"{tmp_path}/root", []
+    for rows in batches:
+        spark.createDataFrame(rows, FIXTURE_DOCUMENT).coalesce(1).write.mode("append").parquet(landing)
+        seen += rows
+        fds.start_fixture_stream(spark, landing, root).awaitTermination()
+        query = fds.start_key_stream(spark, root)
+        query.awaitTermination()
+        touched = {v["value"] for row in rows for r in row[4] for v in r["fields"][:1]}
+        assert sum(s["numRowsUpdated"] for p in query.recentProgress for s in p["stateOperators"]) == len(touched)
+        whole = load_report(route_all(spark.createDataFrame(seen, FIXTURE_DOCUMENT)))
+        assert sorted(map(str, fds.loaded_records(spark, root).collect())) == sorted(map(str, whole.collect()))
+    assert {tuple(r)[:2] for r in spark.read.parquet(f"{root}/repeated_keys").collect()} == {("access_policy", "co-1"), ("access_policy", None)}
+
+
+def test_an_empty_folder_loads_nothing(spark, tmp_path):
+    (tmp_path / "docs").mkdir()
+    fds.start_fixture_stream(spark, str(tmp_path / "docs"), str(tmp_path / "root")).awaitTermination()
+    assert fds.load_all_seen(spark, str(tmp_path / "root")).collect() == []
