@@ -23,6 +23,7 @@ from fhirloom.plans import (
     exports,
     extended,
     fixtures,
+    lineage,
     lookups,
     registry,
     release,
@@ -45,6 +46,7 @@ JOBS = {
     "check_resource_table": resources.check_resource_table_job,
     "check_staging_models": staging.check_staging_models_job,
     "run_source_check_suite": source_checks.run_source_check_suite_job,
+    "trace_parent_chains": lineage.trace_parent_chains_job,
     "check_relationships": source_checks.check_relationships_job,
     "conform_source_rows": source_checks.conform_source_rows_job,
     "duplicate_row_groups": source_checks.duplicate_row_groups_job,

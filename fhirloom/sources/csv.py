@@ -3,14 +3,20 @@
 Quotes are doubled, and outer spaces are kept on write and read. NULL and
 the empty string are both written as an empty field and read back as NULL,
 which is how seed files mark a missing value.
+
+``read_csv`` is for trusted files, whose values may span lines. Files from others
+go through ``load_csv``: it takes one row per line, reads a large file in many
+tasks, and keeps every line that it cannot take, with its text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fhirloom.sources.store import write_version
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -61,3 +67,61 @@ def read_csv(spark: SparkSession, path: str | None, schema: T.StructType) -> Dat
             value = F.lit(None).cast(f.dataType)
         cols.append(value.alias(f.name))
     return raw.select(*cols)
+
+
+#: A field as ``write_csv`` writes it: quoted, with inner quotes doubled, or without any quote.
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+#: Separates nothing in practice; a line that has it is still kept whole, as a corrupt record.
+_NEVER = "\u0001"
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files at ``path`` but their headers and blank ones, unchanged, as ``line``."""
+    whole = {"header": "true", "sep": _NEVER, "quote": "", "columnNameOfCorruptRecord": "_whole", "enforceSchema": "true"}
+    rows = spark.read.schema("_line string, _whole string").options(**whole).csv(path)
+    return rows.select(F.coalesce("_whole", "_line").alias("line"))
+
+
+def parse_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` and ``rejected_line``, one row per line of a headed CSV.
+
+    A line is taken if its quotes are balanced, it has as many fields as the
+    header, every value casts to its declared type, and no column declared as not
+    nullable is empty. Any other line gives its text as ``rejected_line`` and NULL
+    elsewhere. Spark's own parser would mend such lines by guessing: it reads on
+    after a missing quote and leaves surplus fields out.
+    """
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    lines = _lines(spark, path)
+    shape = F.col("line").rlike(f"^{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}$(?!\\n)")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({_FIELD})"), F.lit(1))
+    split = lines.select("line", F.when(shape, fields).alias("fields"))
+
+    def text(name: str) -> Column:
+        if name not in header:
+            return F.lit(None).cast("string")
+        raw = F.get("fields", F.lit(header.index(name)))
+        bare = F.when(raw.startswith('"'), F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))).otherwise(raw)
+        return F.when(bare != "", bare)
+
+    texts = split.select("line", F.col("fields").isNotNull().alias("sound"), *[text(f.name).alias(f.name) for f in schema.fields])
+    broken = ~F.col("sound")
+    for f in schema.fields:
+        missing = F.col(f.name).try_cast(f.dataType).isNull()
+        broken |= missing if not f.nullable else missing & F.col(f.name).isNotNull()
+    return texts.select(
+        *[F.when(~broken, F.col(f.name).try_cast(f.dataType)).alias(f.name) for f in schema.fields],
+        F.when(broken, F.col("line")).alias("rejected_line"),
+    )
+
+
+def load_csv(spark: SparkSession, path: str, schema: T.StructType, root: str) -> DataFrame:
+    """Store the lines of a CSV under ``root``, sound and rejected ones apart, and return all of them.
+
+    Rows of ``parse_csv`` land in the folder ``status=accepted`` or
+    ``status=rejected``, in one pass over the file.
+    """
+    parsed = parse_csv(spark, path, schema)
+    status = F.when(F.col("rejected_line").isNull(), "accepted").otherwise("rejected")
+    stored = write_version(parsed.withColumn("status", status), root, partition_by=["status"])
+    return spark.read.schema(parsed.schema).parquet(stored).select(*parsed.columns)

@@ -92,3 +92,24 @@ def test_compressed_payloads_read_back(spark, sf_small):
     assert sorted((r.resource_type, r.line) for r in back.collect()) == sorted(
         (r.resource_type, r.resource) for r in stored.collect()
     )
+
+
+def test_broken_csv_lines_keep_their_text(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from fhirloom.sources.csv import load_csv
+
+    # Made-up file: columns in another order than declared, one of them not declared, and lines with every defect.
+    sound = {
+        '"a, b","x",7,': (7, "a, b", None), '" q""q ",,"08",""': (8, ' q"q ', None), ",,9,": (9, None, None),
+        '"' + "long " * 20_000 + '",,10,2.5': (10, "long " * 20_000, 2.5), "café \x01,,11,": (11, "café \x01", None),
+    }
+    broken = ['"a,"x",7,', 'a,x,7,,', "a,x,7", "a,x,seven,", "a,x,,", 'a"b,x,7,', "a,x,7,much", "a,x,7.5,", '"a"b,x,7,', "no\x01pe", "name,extra,n,size"]
+    lines = ["name,extra,n,size", *sound, *broken]
+    (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode() + b"\r\n")
+    schema = T.StructType([T.StructField("n", T.LongType(), False), T.StructField("name", T.StringType()), T.StructField("size", T.DoubleType()), T.StructField("absent", T.StringType())])
+    found = load_csv(spark, str(tmp_path / "in.csv"), schema, str(tmp_path / "out"))
+    expected = [(*values, None, None) for values in sound.values()] + [(None, None, None, None, line) for line in broken]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+    stored = spark.read.parquet(next(iter((tmp_path / "out" / "data").iterdir())).as_posix())
+    assert {r.status: r["count"] for r in stored.groupBy("status").count().collect()} == {"accepted": len(sound), "rejected": len(broken)}
