@@ -7,10 +7,12 @@ compared with a fixture's expected row field by field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fhirloom.config import BuildConfig, config_for
+from fhirloom.functions.numbers import shortest_text
 from fhirloom.operators.identifiers import resolve_systems
 from fhirloom.operators.quality import ModelCheck, model_check_report
 from fhirloom.sources.tables import read_source
@@ -133,7 +135,11 @@ def stage_all_as_text(df: DataFrame) -> DataFrame:
 
     Doubles print as the shortest text that reads back as the same double.
     """
-    return df.select(*[F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields])
+    def text(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        return shortest_text(value) if field.dataType == T.DoubleType() else value.cast("string")
+
+    return df.select(*[text(f).alias(f.name) for f in df.schema.fields])
 
 
 def stage_consent_job(spark: SparkSession, source_dir: str) -> DataFrame:
