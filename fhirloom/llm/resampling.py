@@ -83,17 +83,32 @@ class Head:
     pair_buckets: np.ndarray
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """As many of the most frequent rows as ``most`` allows, grades of like frequency being taken whole.
+
+    The few sizes of the grades are gathered first, so that no task sends rows that are not taken.
+    """
+    grade = F.floor(8 * F.log2("n"))
+    least, total = None, 0
+    for size in sorted(counts.groupBy(grade.alias("grade")).count().collect(), reverse=True):
+        total += size["count"]
+        if total > most:
+            break
+        least = size.grade
+    return counts.where(grade >= least if least is not None else F.lit(False)).toArrow()
+
+
 def frequent_features(documents: DataFrame) -> Head:
     """The most frequent words and pairs of all documents; the parameters bound how many there are."""
     counts = stored(
         documents.select("text").mapInArrow(_frequent, "word binary, next binary, n long").groupBy("word", "next").agg(F.sum("n").alias("n")),
         "frequent",
     )
-    words = [bytes(r.word) for r in counts.where("next is null").orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()]
+    words = sorted(_most_frequent(counts.where("next is null"), HEAD_WORDS)["word"].to_pylist())
     places = {word: i for i, word in enumerate(words)}
+    pairs = _most_frequent(counts.where("next is not null"), HEAD_PAIRS)
     found = {}
-    for r in counts.where("next is not null").orderBy(F.desc("n"), "word", "next").limit(HEAD_PAIRS).collect():
-        first, second = bytes(r.word), bytes(r.next)
+    for first, second in zip(pairs["word"].to_pylist(), pairs["next"].to_pylist()):
         if first in places and second in places:
             found[places[first] * len(words) + places[second]] = crc32(first + b" " + second) % BUCKETS
     codes = sorted(found)
