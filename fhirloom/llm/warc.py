@@ -1,8 +1,9 @@
 """Write web pages as a deterministic set of WARC files, and read them back.
 
-Records are range-sorted by page, so equal input gives equal archives. Each task
-writes its own files under temporary names, starts a new one when the current one
-has reached its compressed size, and renames a file when it is complete. The
+Records are sorted by page and cut into parts by their exact running size, so equal
+input gives equal archives, whatever its partitions. A part's task writes its files
+under temporary names, starts a new one when the current one has reached its
+compressed size, and renames a file when it is complete. The
 manifest, written last, lists the files that count; leftovers of failed tasks
 are never in it. Headers, lengths and digests are made anew from the payload, and
 a payload that is already archived is written as a revisit of it.
@@ -17,6 +18,8 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -24,9 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fhirloom.llm.corpus import read_table
+from fhirloom.llm.ordering import running_totals
 from fhirloom.session import run_dir
 
 ROLL_BYTES = 256 << 20
+#: Payload that one part holds at most (or a single page), and parts that are made of less.
+PART_BYTES, LEAST_PARTS = 1 << 30, 32
 #: Smaller payloads are always written in full.
 REVISIT_BYTES = 1000
 CRAWL_DATE = "2026-01-01T00:00:00Z"
@@ -40,7 +46,7 @@ def _digest(data: bytes) -> str:
 
 
 def _record_id(page_id: object) -> str:
-    return f"<urn:page:{page_id}>"
+    return "<urn:page:>" if page_id is None else f"<urn:page:{page_id}>"
 
 
 def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str = CRAWL_DATE) -> bytes:
@@ -63,12 +69,24 @@ def _store(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root)
 
 
+def _part_starts(sizes: DataFrame) -> np.ndarray:
+    """First ``page_id`` of every part but the first; there is one for each ``PART_BYTES`` at most."""
+    pages = sizes.where("page_id is not null").groupBy("page_id").agg(F.sum(F.col("size") + 1).alias("size"))
+    placed = running_totals(pages, [F.col("page_id")], "size", None, "warc-sizes")
+    total = placed.agg(F.sum("size")).first()[0] or 0
+    part = F.floor(F.col("before") / F.lit(min(PART_BYTES, total // LEAST_PARTS + 1)))
+    starts = placed.groupBy(part.alias("part")).agg(F.min("page_id").alias("start")).toArrow()["start"]
+    return np.sort(starts.to_numpy())[1:]
+
+
 def write_archives(pages: DataFrame, root: str, roll_bytes: int = ROLL_BYTES) -> str:
     """Write ``pages`` (``page_id``, ``url``, ``html``) under ``root``, a new folder, and return it.
 
     Of rows with equal payloads of at least ``REVISIT_BYTES`` bytes the one with
-    the largest ``page_id`` is written in full and the others refer to it. A null
-    payload is empty; a null address is left out. Other columns are not read.
+    the largest ``page_id`` is written in full and the others refer to it; if that
+    one comes twice, both are. A null payload is empty; a null address is left
+    out. Pages with a null ``page_id`` come first and are always written in full.
+    Other columns are not read.
     """
     payload = F.coalesce("html", F.lit(""))
     keys = pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size"))
@@ -79,13 +97,24 @@ def write_archives(pages: DataFrame, root: str, roll_bytes: int = ROLL_BYTES) ->
     # Both kinds of row meet in one sort, so that the payloads are shuffled once.
     rows = pages.select("page_id", "url", payload.alias("html"), nothing.cast("string").alias("digest"), nothing.cast("long").alias("refers_to"))
     notes = revisits.select("page_id", nothing.cast("string").alias("url"), nothing.cast("string").alias("html"), "digest", F.col("refers_to").cast("long"))
-    ordered = rows.union(notes).repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("html").isNotNull(), "html", "url")
+    starts = pages.sparkSession.sparkContext.broadcast(_part_starts(keys))
+
+    @F.pandas_udf("int")
+    def part_of(page_id: pd.Series) -> pd.Series:
+        first = pd.Series(np.searchsorted(starts.value, page_id.fillna(0).astype("int64"), side="right"))
+        return first.where(page_id.notna().to_numpy(), 0)
+
+    ordered = (
+        rows.union(notes)
+        .withColumn("part", part_of("page_id"))
+        .repartition(len(starts.value) + 1, "part")
+        .sortWithinPartitions("part", "page_id", F.col("html").isNotNull(), "html", "url")
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _store(root)
-        task = TaskContext.get()
-        part, attempt = task.partitionId(), task.taskAttemptId()
-        out, name, size, count, number = None, "", 0, 0, 0
+        attempt = TaskContext.get().taskAttemptId()
+        out, name, size, count, number, current = None, "", 0, 0, 0, None
         done = []
 
         def finish() -> None:
@@ -96,7 +125,7 @@ def write_archives(pages: DataFrame, root: str, roll_bytes: int = ROLL_BYTES) ->
         notes: dict = {}
         for batch in batches:
             for at in range(0, len(batch), _BATCH):
-                for page_id, url, html, digest, target in zip(*(c.to_pylist() for c in batch.slice(at, _BATCH).columns)):
+                for page_id, url, html, digest, target, part in zip(*(c.to_pylist() for c in batch.slice(at, _BATCH).columns)):
                     if html is None:
                         notes = {k: v for k, v in notes.items() if k[0] == page_id}
                         notes[page_id, digest] = target
@@ -104,6 +133,10 @@ def write_archives(pages: DataFrame, root: str, roll_bytes: int = ROLL_BYTES) ->
                     data = html.encode()
                     known = (page_id, hashlib.sha1(data).hexdigest()) if notes else None
                     member = record(page_id, url, data, notes.get(known))
+                    if part != current:
+                        if out is not None:
+                            finish()
+                        out, number, current = None, 0, part
                     if out is None:
                         name, size, count = f"pages-{part:05d}-{number:04d}.warc.gz", 0, 0
                         out = store.open_output_stream(f"{folder}/{name}.{attempt}.tmp", compression=None)
@@ -161,7 +194,7 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
     """
 
     def number(urn: str | None) -> int | None:
-        return int(urn[len("<urn:page:") : -1]) if urn else None
+        return int(urn[len("<urn:page:") : -1]) if urn and urn != _record_id(None) else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _store(root)
@@ -194,7 +227,8 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.schema("file string, records long, bytes long").parquet(f"{root}/{_MANIFEST}").select("file")
-    return files.repartition("file").mapInArrow(
+    # The list is short, but there is much to read behind each name: every file is a task of its own.
+    return files.repartition(max(files.count(), 1), "file").mapInArrow(
         read,
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary",
     )
