@@ -20,6 +20,8 @@ ACCEPT = 0.5
 #: Characters on either side of a span that count as its context.
 CONTEXT = 40
 NEARBY = 0.4
+#: Matches that are placed together.
+GROUP = 512
 
 
 def _digits(found: Column) -> Column:
@@ -91,7 +93,7 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 BASE = (
     Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", _ip_parts_fit),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", _luhn),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9]){12,}+", "", _luhn),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", _phone_length),
 )
 #: Countries by the length of their account numbers.
@@ -142,7 +144,7 @@ EXTRA = (
     ),
     Kind(
         "secret",
-        r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,128}(?![A-Za-z0-9])",
+        r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,}+(?![A-Za-z0-9])",
         "",
         score=0.3,
         near=r"\b(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)\b",
@@ -164,7 +166,23 @@ def _found(text: Column, kind: Kind) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("found"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    spans = F.when(F.size(matches) > 0, F.aggregate(pairs, nothing, place)["spans"])
+    def placed(all_pairs: Column) -> Column:
+        """Spans of all matches; lists grow by copying, so they are made in groups and joined at the end."""
+        none = F.expr("cast(struct(0, array()) as struct<at: int, groups: array<array<struct<start: int, end: int, found: string>>>>)")
+
+        def place_group(done: Column, number: Column) -> Column:
+            begin = F.named_struct(F.lit("at"), done["at"], F.lit("spans"), nothing["spans"])
+            group = F.aggregate(F.slice(all_pairs, number * GROUP + 1, F.lit(GROUP)), begin, place)
+            joined = F.transform(
+                F.array(group),
+                lambda g: F.struct(g["at"].alias("at"), F.concat(done["groups"], F.array(g["spans"])).alias("groups")),
+            )
+            return F.get(joined, 0)
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(all_pairs) - 1) / GROUP).cast("int"))
+        return F.flatten(F.aggregate(numbers, none, place_group)["groups"])
+
+    spans = F.when(F.size(matches) > 0, F.get(F.transform(F.array(pairs), placed), 0))
     if kind.whole:
 
         def extended(s: Column) -> Column:
@@ -211,14 +229,34 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
         F.transform("spans", lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind")))
     )
 
-    def cut(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        between = F.substr(F.col("text"), done["at"] + 1, s["start"] - done["at"])
-        text = F.when(fresh, F.concat(done["text"], between, F.lit("<"), s["kind"], F.lit(">"))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], -s["back"]).alias("at"), text.alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate(ordered, start, cut, lambda done: F.concat(done["text"], F.substr(F.col("text"), done["at"] + 1)))
+    def masked_group(done: Column, number: Column) -> Column:
+        """A group of spans works on its own stretch of text, so that long texts are not copied for every span."""
+        spans = F.slice(ordered, number * GROUP + 1, F.lit(GROUP))
+        base = done["at"]
+        stop = F.greatest(base, F.array_max(F.transform(spans, lambda s: -s["back"])))
+        stretch = F.substr(F.col("text"), base + 1, stop - base)
+
+        def cut(part: Column, s: Column) -> Column:
+            between = F.substr(part["source"], part["at"] - base + 1, s["start"] - part["at"])
+            text = F.when(s["start"] >= part["at"], F.concat(part["text"], between, F.lit("<"), s["kind"], F.lit(">")))
+            return F.struct(
+                part["source"].alias("source"),
+                F.greatest(part["at"], -s["back"]).alias("at"),
+                F.coalesce(text, part["text"]).alias("text"),
+            )
+
+        start = F.struct(stretch.alias("source"), base.alias("at"), F.lit("").alias("text"))
+        joined = F.transform(
+            F.array(F.aggregate(spans, start, cut)),
+            lambda g: F.struct(g["at"].alias("at"), F.concat(done["parts"], F.array(g["text"])).alias("parts")),
+        )
+        return F.get(joined, 0)
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size("spans") - 1) / GROUP).cast("int"))
+    nothing = F.expr("cast(struct(0, array()) as struct<at: int, parts: array<string>>)")
+    masked = F.aggregate(
+        numbers, nothing, masked_group, lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(F.col("text"), done["at"] + 1))
+    )
     return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(*documents.columns)
 
 

@@ -208,3 +208,18 @@ def test_digest_of_spans_is_stable(spark, sf_small):
     for r in rows:
         listed = ",".join(f"{k}:{a}:{b}" for k, a, b in _expected(text[r.doc_id]))
         assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_masks_of_many_spans(spark):
+    # Made-up personal data, more of it than is masked in one group; a card number lies inside a phone number.
+    parts = ["a@b.cc", "10.1.2.3", "+4111 1111 1111 1111", "é🙂 12345", "her SSN is 078-05-1120,"]
+    text = " x ".join(parts[i % 5] for i in range(3 * pii.GROUP)) + " end"
+    frame = spark.createDataFrame([(1, text), (2, "secret " + "0a" * 100), (3, "plain")], "doc_id long, text string")
+    spans = {r.doc_id: sorted((s.start, -s.end, s.kind) for s in r.spans) for r in pii.find_personal_data(frame).collect()}
+    assert len(spans[1]) > 2 * pii.GROUP and len(spans[2]) == 1
+    for r in pii.mask_personal_data(frame).collect():
+        source, at, expected = {1: text, 2: "secret " + "0a" * 100, 3: "plain"}[r.doc_id], 0, ""
+        for start, end, kind in spans[r.doc_id]:
+            expected += f"{source[at:start]}<{kind}>" if start >= at else ""
+            at = max(at, -end)
+        assert r.text == expected + source[at:]
