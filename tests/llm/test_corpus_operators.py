@@ -189,3 +189,55 @@ def test_pipeline_stages_keep_the_columns(spark, documents, sf_small):
         assert docs.columns == documents.columns
     result = corpus_pipeline.run(spark, sf_small).collect()
     assert result and all(r.n_tokens == len(r.ids) for r in result)
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_search_over_shards_with_rare_terms_and_ties(spark, monkeypatch, kind):
+    """Many small blocks, so that some are never opened; equal texts, whose ties go by id; a null id."""
+    monkeypatch.setattr(search, "BLOCK_DOCS", 4)
+    monkeypatch.setattr(search, "FIRST_BLOCKS", 1)
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in draw.zipf(1.3, 30) if n < 500) for _ in range(400)]
+    rows = [(None if i == 7 else i if kind == "long" else f"{i:04}", t) for i, t in enumerate(texts + texts[:150])]
+    frame = spark.createDataFrame(rows, f"doc_id {kind}, text string").repartition(4)
+    asked = frame.where("doc_id is null or cast(doc_id as int) % 25 = 0")
+    words = [Counter(t.split()) for _, t in rows]
+    mean, holding = sum(c.total() for c in words) / len(words), Counter(w for c in words for w in c)
+    found = defaultdict(list)
+    for r in search.search(frame, asked, top=5).orderBy("rank").collect():
+        found[r.query_id].append((round(r.score, 9), r.doc_id))
+    for (q, _), query in zip(rows, words):
+        if q in found:
+            scores = []
+            for (d, _), c in zip(rows, words):
+                norm = 1.2 * (0.25 + 0.75 * c.total() / mean)
+                score = sum(log(1 + (len(rows) - holding[w] + 0.5) / (holding[w] + 0.5)) * c[w] * 2.2 / (c[w] + norm) for w in query if w in c)
+                scores.append((round(score, 9), d))
+            assert found[q] == sorted(scores, key=lambda s: (-s[0], s[1] is not None, s[1]))[:5]
+    assert len(found) == asked.count()
+
+
+def test_search_opens_few_blocks():
+    import pyarrow as pa
+
+    # Made-up index: one rare term in the last block, one common term everywhere.
+    docs = np.concatenate([np.arange(6400), [6390]]).astype(np.int32)
+    row = {"lengths": np.full(6400, 10), "terms": np.array([1, 2]), "starts": np.array([0, 6400, 6401]), "docs": docs, "counts": np.ones(6401, np.int32)}
+    shard = search.Shard(pa.array(range(6400)), row, 10.0)
+    shard.impacts[: 64 * 90] = np.nan  # scoring these would spoil the result
+    found, scores = shard.search(np.array([1, 2]), np.array([0.1, 5.0]), 1)
+    assert found.tolist() == [6390] and np.isfinite(scores).all()
+
+
+def test_archives_do_not_depend_on_partitions(spark, tmp_path):
+    # Made-up pages, enough for many parts, one of them with a null id.
+    pages = spark.range(40_000).selectExpr("nullif(id, 77) AS page_id", "concat('http://a.example/', id) AS url", "repeat(md5(cast(id % 30000 AS string)), 1 + id % 40) AS html")
+    files = []
+    for name, rows in (("a", pages.repartition(5)), ("b", pages.repartition(13, "url"))):
+        root = warc.write_archives(rows, str(tmp_path / name), roll_bytes=100_000)
+        files.append({p.name: p.read_bytes() for p in (tmp_path / name).glob("*.gz")})
+    assert files[0] == files[1] and len(files[0]) > warc.LEAST_PARTS
+    back = warc.read_archives(spark, root)
+    assert back.rdd.getNumPartitions() == len(files[0])
+    joined = back.join(pages, back.page_id.eqNullSafe(pages.page_id)).selectExpr("payload_digest = sha1(html) AS same", "payload_bytes = length(html) AS long")
+    assert joined.where("same and long").count() == 40_000
