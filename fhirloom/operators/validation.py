@@ -1,55 +1,17 @@
-"""Structural validation of built documents, one row per problem found.
+"""Structural validation of documents, one row per problem found.
 
-Documents are parsed with one schema that covers both built types; absent
-keys parse as NULL. Empty arrays and empty strings are found by walking
-that schema with higher-order functions, so the whole check stays inside
-Spark's own expressions.
+Documents are read as VARIANT values, which hold whatever keys they have, and
+walked from the top with higher-order functions. So empty values are found under
+keys that no schema lists, and the whole check stays inside Spark's own expressions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-S = T.StringType()
-_CODING = T.ArrayType(
-    T.StructType([T.StructField("system", S), T.StructField("code", S), T.StructField("display", S)])
-)
-DOCUMENT = T.StructType(
-    [
-        T.StructField("resourceType", S),
-        T.StructField("id", S),
-        T.StructField(
-            "meta",
-            T.StructType([T.StructField("lastUpdated", S), T.StructField("profile", T.ArrayType(S))]),
-        ),
-        T.StructField("status", S),
-        T.StructField("scope", T.StructType([T.StructField("coding", _CODING)])),
-        T.StructField("category", T.ArrayType(T.StructType([T.StructField("coding", _CODING)]))),
-        T.StructField(
-            "provision",
-            T.StructType([T.StructField("type", S), T.StructField("purpose", _CODING)]),
-        ),
-        T.StructField(
-            "extension",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("url", S),
-                        T.StructField("valueMarkdown", S),
-                        T.StructField("valueUrl", S),
-                    ]
-                )
-            ),
-        ),
-        T.StructField(
-            "identifier",
-            T.ArrayType(T.StructType([T.StructField("system", S), T.StructField("value", S)])),
-        ),
-    ]
-)
 
+#: How far down documents are walked in search of empty values; a value that holds more is itself reported.
+DEPTH = 16
 REQUIRED = {
     "Consent": ("resourceType", "id", "status", "scope", "provision"),
     "ResearchStudy": ("resourceType", "id", "status"),
@@ -73,72 +35,63 @@ STATUSES = {
 }
 
 
-def _no_paths() -> Column:
-    return F.array().cast(T.ArrayType(S))
-
-
-def empty_paths(value: Column, dtype: T.DataType, path: Column | None) -> Column:
-    """Paths of every empty array and empty string under ``value``."""
-    def join(name: str) -> Column:
-        return F.lit(name) if path is None else F.concat(path, F.lit("." + name))
-
-    if isinstance(dtype, T.StructType):
-        parts = [
-            F.coalesce(empty_paths(value[f.name], f.dataType, join(f.name)), _no_paths())
-            for f in dtype.fields
-        ]
-        return F.when(value.isNotNull(), F.flatten(F.array(*parts))).otherwise(_no_paths())
-    if isinstance(dtype, T.ArrayType):
-        inner = F.flatten(
-            F.transform(
-                value,
-                lambda e, i: F.coalesce(
-                    empty_paths(e, dtype.elementType, F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))),
-                    _no_paths(),
-                ),
-            )
-        )
-        return (
-            F.when(value.isNull(), _no_paths())
-            .when(F.size(value) == 0, F.array(path))
-            .otherwise(inner)
-        )
-    if isinstance(dtype, T.StringType):
-        return F.when(value == "", F.array(path)).otherwise(_no_paths())
-    return _no_paths()
+PROBLEMS = "array<struct<path: string, problem: string>>"
 
 
 def problem(path: Column, name: str) -> Column:
     return F.struct(path.alias("path"), F.lit(name).alias("problem"))
 
 
+def _members(value: Column, path: Column) -> Column:
+    """``(path, value)`` of all that an object or array holds; NULL for any other value."""
+    def named(entry: Column) -> Column:
+        below = F.when(path == "", entry["key"]).otherwise(F.concat(path, F.lit("."), entry["key"]))
+        return F.struct(below.alias("path"), entry["value"].alias("value"))
+
+    def numbered(element: Column, i: Column) -> Column:
+        return F.struct(F.concat(path, F.lit("["), i.cast("string"), F.lit("]")).alias("path"), element.alias("value"))
+
+    return F.coalesce(
+        F.transform(F.map_entries(value.try_cast("map<string, variant>")), named),
+        F.transform(value.try_cast("array<variant>"), numbered),
+    )
+
+
+def empty_values(value: Column, path: Column, depth: int = DEPTH) -> Column:
+    """Problems for every empty array and empty string under ``value``, however it is nested."""
+    empty = F.array(problem(path, "empty"))
+    if depth:
+        below = F.flatten(F.transform(_members(value, path), lambda m: empty_values(m["value"], m["path"], depth - 1)))
+    else:
+        below = F.when(F.size(_members(value, path)) > 0, F.array(problem(path, "too_deep")))
+    return F.when(F.size(value.try_cast("array<variant>")) == 0, empty).otherwise(
+        F.coalesce(below, F.when(value.try_cast("string") == "", empty), F.array().cast(PROBLEMS))
+    )
+
+
 def validate_resources(resources: DataFrame) -> DataFrame:
-    """``(id, resource_type, path, problem)`` for every problem of every row."""
-    doc = F.from_json(F.col("resource"), DOCUMENT)
-    parsed = resources.select("id", "resource_type", doc.alias("d"))
-    d = F.col("d")
+    """``(id, resource_type, path, problem)`` for every problem of every row.
+
+    Text that is no JSON object lacks all of its required keys.
+    """
+    # Most documents are not walked, since their text shows that nothing in them is empty.
+    suspect = F.col("resource").rlike(r'""|\[\s*\]')
+    parsed = resources.select("id", "resource_type", F.try_parse_json("resource").alias("d"), suspect.alias("suspect"))
+
+    def text(key: str) -> Column:
+        return F.try_variant_get("d", f"$.{key}", "string")
+
     rtype = F.col("resource_type")
     checks: list[Column] = []
     for rt, keys in REQUIRED.items():
         for k in keys:
-            checks.append(F.when((rtype == rt) & d[k].isNull(), problem(F.lit(k), "missing")))
-    checks.append(
-        F.when(d["id"].isNotNull() & ~d["id"].eqNullSafe(F.col("id")), problem(F.lit("id"), "id_mismatch"))
-    )
-    checks.append(
-        F.when(
-            d["resourceType"].isNotNull() & ~d["resourceType"].eqNullSafe(rtype),
-            problem(F.lit("resourceType"), "type_mismatch"),
-        )
-    )
+            checks.append(F.when((rtype == rt) & text(k).isNull(), problem(F.lit(k), "missing")))
+    for key, column, name in (("id", "id", "id_mismatch"), ("resourceType", "resource_type", "type_mismatch")):
+        differs = text(key).isNotNull() & ~text(key).eqNullSafe(F.col(column))
+        checks.append(F.when(differs, problem(F.lit(key), name)))
     for rt, codes in STATUSES.items():
-        checks.append(
-            F.when(
-                (rtype == rt) & d["status"].isNotNull() & ~d["status"].isin(*codes),
-                problem(F.lit("status"), "bad_status"),
-            )
-        )
-    fixed = F.array_compact(F.array(*checks))
-    empties = F.transform(empty_paths(d, DOCUMENT, None), lambda p: problem(p, "empty"))
-    found = F.concat(fixed, empties)
+        wrong = (rtype == rt) & text("status").isNotNull() & ~text("status").isin(*codes)
+        checks.append(F.when(wrong, problem(F.lit("status"), "bad_status")))
+    empties = F.when(F.col("suspect"), empty_values(F.col("d"), F.lit(""))).otherwise(F.array().cast(PROBLEMS))
+    found = F.concat(F.array_compact(F.array(*checks)), F.coalesce(empties, F.array().cast(PROBLEMS)))
     return parsed.select("id", "resource_type", F.inline(found))

@@ -63,5 +63,25 @@ def test_validation_finds_planted_problems(spark):
     assert ("d", "ResearchStudy", "resourceType", "missing") in got
 
 
+def test_empty_values_are_found_under_any_key(spark, odd_dir):
+    from fhirloom.plans.extended import build_consent_extended_job, build_research_study_extended_job
+
+    # Made-up documents: keys that no resource type has, text that is no JSON, and nesting beyond the depth that is walked.
+    deep = "[" * 20 + '""' + "]" * 20
+    docs = [("a", "X", '{"zz":{"y.y":[{"x":[ ]},"",{}]},"q":"\\""}'), ("b", "X", '[[],"",null]'), ("c", "X", '""')]
+    frame = spark.createDataFrame(docs + [("d", "X", deep), ("e", "Consent", "{broken"), ("f", "X", None)], "id string, resource_type string, resource string")
+    found = sorted(map(tuple, validate_resources(frame).collect()))
+    assert [r for r in found if r[0] < "d"] == [
+        ("a", "X", "zz.y.y[0].x", "empty"), ("a", "X", "zz.y.y[1]", "empty"),
+        ("b", "X", "[0]", "empty"), ("b", "X", "[1]", "empty"), ("c", "X", "", "empty"),
+    ]
+    assert [r for r in found if r[0] == "d"] == [("d", "X", "[0]" * 16, "too_deep")]
+    assert {r[2:] for r in found if r[0] == "e"} == {(k, "missing") for k in REQUIRED["Consent"]}
+    for job in (build_consent_extended_job, build_research_study_extended_job):
+        built = job(spark, odd_dir)
+        rows = [(r.id, r.resource_type, r.resource) for r in built.select("id", "resource_type", "resource").collect()]
+        assert sorted(map(tuple, validate_resources(built).collect()), key=str) == sorted(brute_force(rows), key=str)
+
+
 def test_staging_checks_match_reference_sql(spark, odd_dir):
     assert_same(staging.check_staging_models_job(spark, odd_dir), duck(odd_dir), render("staging_model_checks"))
