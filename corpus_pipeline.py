@@ -1,16 +1,19 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage works on all documents that the one before it kept, and its result is
-written as Parquet before the next one starts, so a failed run can go on from the
-last complete stage.
+written as Parquet before the next one starts. A run that is given a folder of its
+own goes on from the last complete stage when it is started again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fhirloom.llm import mixing, pii, quality, simhash, tokens
-from fhirloom.llm.corpus import read_table, stored
+from fhirloom.llm.corpus import read_table
+from fhirloom.session import run_dir
+from fhirloom.sources.store import read_current, write_version
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with digests that prove they decode to its text."""
-    return tokens.round_trip(docs, keep_ids=True)
+    """Token ids of every document with its language and source, and digests that prove they decode to its text."""
+    named = docs.select(F.struct("doc_id", "lang", "source").alias("doc_id"), "text")
+    encoded = tokens.round_trip(named, keep_ids=True)
+    return encoded.select("doc_id.*", *[c for c in encoded.columns if c != "doc_id"])
 
 
 STAGES = [
@@ -47,9 +52,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``.
+
+    Stages that an earlier run on ``root`` completed are read, not repeated; a new
+    corpus needs a new folder, which a run without ``root`` makes for itself.
+    """
+    root = root or run_dir(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name}")
+        place = f"{root}/{name}"
+        if read_current(spark, place) is None:
+            write_version(stage(spark, docs, sf_dir), place)
+        docs = read_current(spark, place)
     return docs
