@@ -189,6 +189,25 @@ def test_pipeline_stages_keep_the_columns(spark, documents, sf_small):
         assert docs.columns == documents.columns
     result = corpus_pipeline.run(spark, sf_small).collect()
     assert result and all(r.n_tokens == len(r.ids) for r in result)
+    known = {(r.doc_id, r.lang, r.source) for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    assert {(r.doc_id, r.lang, r.source) for r in result} <= known
+
+
+def test_a_broken_pipeline_goes_on_where_it_stopped(spark, sf_small, tmp_path, monkeypatch):
+    calls = []
+
+    def keep(name):
+        return name, lambda spark, docs, sf_dir: calls.append(name) or docs.limit(5)
+
+    def fail(spark, docs, sf_dir):
+        raise RuntimeError("made up for this test")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keep("a"), keep("b"), ("c", fail), keep("d")])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, sf_small, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keep(n) for n in "abcd"])
+    assert corpus_pipeline.run(spark, sf_small, str(tmp_path)).count() == 5
+    assert calls == ["a", "b", "c", "d"]
 
 
 @pytest.mark.parametrize("kind", ["long", "string"])
