@@ -2,8 +2,9 @@
 
 Labelled text of each language becomes a suffix automaton, which knows every
 string that occurs in it. A text is then cut into the longest phrases that a
-language's sample holds; the language that needs the fewest, weighed by the size
-of its sample, is the one in which the text is cheapest to describe.
+language's sample holds; the language that needs the fewest, weighed by the bits
+that name a place in its sample and the symbol after the phrase, is the one in which
+the text is cheapest to describe.
 """
 
 from __future__ import annotations
@@ -17,10 +18,14 @@ from pyspark.sql import functions as F
 
 from fhirloom.llm.corpus import joined_bytes, read_table, text_steps
 
-#: Bounds of the sample from which a language is learned: rows drawn, characters taken of each text, bytes used.
-SAMPLE_ROWS = 200
-SAMPLE_TEXT = 20_000
+#: Bounds of the sample from which languages are learned: bytes for one language, bytes for all of them together
+#: (each takes about 500 bytes of memory), texts drawn of a language, and languages, the most frequent first.
 SAMPLE_BYTES = 32_000
+TOTAL_BYTES = 128_000
+SAMPLE_ROWS = (16, 200)
+LANGUAGES = 1000
+#: Pieces drawn from texts are about as long as this, unless there are few texts.
+_PIECE = 160
 UNKNOWN = "und"
 
 _SYMBOLS = 64
@@ -95,7 +100,7 @@ class PhraseCounter:
             table[:, _END] = at * _SYMBOLS * 2
             tables.append(table)
             self.starts.append(at * _SYMBOLS)
-            self.weights.append(np.log2(max(len(symbols), 2)))
+            self.weights.append(np.log2(len(symbols) * _SYMBOLS))
             at += len(moves)
         self.table = np.concatenate(tables).ravel().astype(np.int32)
 
@@ -121,26 +126,34 @@ class PhraseCounter:
         return totals
 
 
-def learn(labelled: DataFrame, rows: int = SAMPLE_ROWS, most: int = SAMPLE_BYTES) -> PhraseCounter | None:
+def learn(labelled: DataFrame, total: int = TOTAL_BYTES) -> PhraseCounter | None:
     """Automata from rows with ``doc_id``, ``text`` and a non-null ``lang``; None if no text is usable.
 
-    The sample is bounded: of each language about ``rows`` texts, picked by a hash
-    of ``doc_id``, each with its first ``SAMPLE_TEXT`` characters, of which the
-    first ``most`` bytes are used.
+    The sample is bounded. The ``LANGUAGES`` most frequent labels (ties by name) share
+    ``total`` bytes equally, none getting more than ``SAMPLE_BYTES``. A language's share
+    is filled with short pieces of many texts, picked by a hash of ``doc_id`` and ``text``;
+    a null or repeated ``doc_id`` does no harm.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     if not sizes:
         return None
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    most = min(SAMPLE_BYTES, total // len(sizes))
+    rows = min(max(most // _PIECE, SAMPLE_ROWS[0]), SAMPLE_ROWS[1])
     shares = usable.sparkSession.createDataFrame(
-        [(k, int(min(1.0, rows / n) * 1_000_000) + 1) for k, n in sizes.items()], "lang string, share long"
+        [(r.lang, int(min(1.0, rows / r["count"]) * 1_000_000) + 1, -(-most // min(rows, r["count"]))) for r in sizes],
+        "lang string, share long, piece int",
     )
-    sample = usable.join(F.broadcast(shares), "lang").where(drawn < F.col("share")).select(
-        "lang", "doc_id", F.substring("text", 1, SAMPLE_TEXT).alias("text")
+    begin = F.pmod(F.xxhash64("doc_id", F.lit("piece")), F.greatest(F.length("text") - F.col("piece"), F.lit(0)) + 1)
+    sample = (
+        usable.join(F.broadcast(shares), "lang")
+        .withColumn("drawn", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)))
+        .where("drawn < share")
+        .select("lang", "drawn", F.substring("text", begin.cast("int") + 1, F.col("piece")).alias("text"))
+        .distinct()
     )
     texts: dict[str, list[str]] = {}
-    for r in sorted(sample.collect(), key=lambda r: (r.lang, r.doc_id, r.text)):
+    for r in sorted(sample.collect()):
         texts.setdefault(r.lang, []).append(r.text)
     return PhraseCounter({k: "\n".join(v).encode()[:most] for k, v in texts.items()})
 

@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pytest
 
 from fhirloom.llm import language, pii, quality, tokens
 from tests.llm.conftest import prose
@@ -177,7 +178,7 @@ def test_phrases_are_the_longest_matches():
         while end < len(plain) and plain[at : end + 1] in sample:
             end += 1
         phrases, at = phrases + 1, end
-    assert counter.costs(pa.array([text]))[0, 0] == phrases * np.log2(len(sample))
+    assert counter.costs(pa.array([text]))[0, 0] == pytest.approx(phrases * np.log2(len(sample) * 64))
 
 
 def test_languages_are_told_apart_on_unseen_documents(spark, sf_small):
@@ -195,6 +196,18 @@ def test_a_language_of_long_texts_alone_is_learned(spark):
     assert {r.doc_id: r.lang_pred for r in language.identify(unseen, counter).collect()} == {1: "de", 2: "en"}
 
 
+def test_many_labels_share_one_bound(spark):
+    # Made-up texts: two languages, and hundreds of labels that are each given to one text.
+    english, german = "the cat sat on the mat and looked at the door ", "der hund lag unter dem tisch und schlief lange "
+    rows = [(None, f"{i} {english}" * 9, "en") for i in range(60)] + [(i, f"{i} {german}" * 9, "de") for i in range(60)]
+    rows += [(7, "qx" * (i + 1), f"label {i}") for i in range(500)]
+    counter = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(counter.languages) == 502 and counter.table.nbytes <= 520 * language.TOTAL_BYTES
+    assert counter.table.min() >= 0
+    unseen = spark.createDataFrame([(1, "unter dem tisch lag der hund"), (2, "on the mat sat the cat")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(unseen, counter).collect()} == {1: "de", 2: "en"}
+
+
 def test_language_of_odd_rows(documents, no_documents):
     found = {r.doc_id: r for r in language.identify(documents, language.learn(documents)).collect()}
     assert {i for i, r in found.items() if r.lang_pred == "und"} == {44, 45, 46, 50}
