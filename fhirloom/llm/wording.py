@@ -1,0 +1,99 @@
+"""Perplexity of texts under a Kneser-Ney model of word pairs that grows with the corpus.
+
+The counts of all word pairs stay in Spark, keyed and sorted by hash, and are joined
+to the pairs of each text, so no process ever holds the whole model.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fhirloom.llm.corpus import joined_bytes, stored, text_steps
+
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text that each word belongs to, and the word's 64-bit polynomial hash."""
+    data, offsets = joined_bytes(column)
+    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begins = offsets[:-1][np.diff(offsets) > 0]
+    first[begins] = inside[begins]
+    starts = np.flatnonzero(first)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    powers = np.full(len(data) + 1, _BASE, np.uint64)
+    back = np.full(len(data) + 1, _INVERSE, np.uint64)
+    powers[0] = back[0] = 1
+    np.cumprod(powers, out=powers)
+    np.cumprod(back, out=back)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * inside * powers[:-1], out=sums[1:])
+    ends = np.append(starts[1:], len(data))
+    hashes = (sums[ends] - sums[starts]) * back[starts]
+    return np.searchsorted(offsets, starts, side="right") - 1, hashes.view(np.int64)
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct word pairs of each text, how often each occurs, and how often its first word does."""
+    for step in text_steps(batches):
+        text, word = word_hashes(step.column("text"))
+        before = np.zeros_like(word)
+        before[1:] = np.where(text[1:] == text[:-1], word[:-1], 0)
+        order = np.lexsort((word, before, text))
+        text, before, word = text[order], before[order], word[order]
+        new_context = np.ones(len(text), bool)
+        new_context[1:] = (text[1:] != text[:-1]) | (before[1:] != before[:-1])
+        new_pair = new_context.copy()
+        new_pair[1:] |= word[1:] != word[:-1]
+        at = np.flatnonzero(new_pair)
+        contexts = np.diff(np.append(np.flatnonzero(new_context), len(text)))
+        yield pa.RecordBatch.from_arrays(
+            [
+                step.column("text_key").take(pa.array(text[at])),
+                pa.array(before[at]),
+                pa.array(word[at]),
+                pa.array(np.diff(np.append(at, len(text)))),
+                pa.array(contexts[np.cumsum(new_context)[at] - 1]),
+            ],
+            ["text_key", "before", "word", "n", "n_before"],
+        )
+
+
+def perplexities(documents: DataFrame) -> DataFrame:
+    """``text_key`` and ``log_perplexity``, in bits a word, of each distinct text that has words.
+
+    A text is judged by the counts of all other texts: its own are taken off first,
+    since noise would otherwise be predicted well by what only it contains.
+    """
+    texts = documents.select(F.xxhash64("text").alias("text_key"), "text").dropDuplicates(["text_key"])
+    pairs = stored(texts.mapInArrow(_pairs, "text_key long, before long, word long, n long, n_before long"), "pairs")
+    counts = stored(pairs.groupBy("before", "word").agg(F.sum("n").alias("times")), "pair_counts")
+    of = counts.agg(*[F.count_if(F.col("times") == k) for k in (1, 2, 3, 4)], F.count("*")).first()
+    share = max(of[0], 1) / (max(of[0], 1) + 2 * max(of[1], 1))
+    cut = [min(max(k - (k + 1) * share * max(of[k], 1) / max(of[k - 1], 1), 0.1), k - 0.1) for k in (1, 2, 3)]
+
+    def discount(times):
+        return F.when(times <= 0, 0.0).when(times == 1, cut[0]).when(times == 2, cut[1]).otherwise(cut[2])
+
+    contexts = counts.groupBy("before").agg(
+        F.sum("times").alias("total"), (F.sum(discount(F.col("times"))) / F.sum("times")).alias("rest")
+    )
+    followers = counts.groupBy("word").agg(F.count("*").alias("contexts"))
+    model = counts.join(contexts, "before").join(followers, "word")
+    others = F.col("times") - F.col("n")
+    total = F.col("total") - F.col("n_before")
+    word = (F.col("contexts") - (others == 0).cast("int") + 1) / F.lit(2.0 * max(of[4], 1))
+    pair = (others - discount(others)) / total + F.col("rest") * word
+    bits = -F.log2(F.when(total > 0, pair).otherwise(word))
+    return (
+        pairs.join(model, ["before", "word"])
+        .groupBy("text_key")
+        .agg((F.sum(F.col("n") * bits) / F.sum("n")).alias("log_perplexity"))
+    )
