@@ -48,7 +48,7 @@ CATEGORY_SYSTEM = "http://terminology.hl7.org/CodeSystem/consentcategorycodes"
 
 # Build time used when none is given: a fixed instant keeps reruns identical.
 # Pass the run's logical time (or set spark.fhirloom.asOf) for production.
-DEFAULT_AS_OF = datetime(2026, 8, 3, 21, 24, 57, tzinfo=timezone.utc)
+DEFAULT_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 AS_OF_CONF = "spark.fhirloom.asOf"
 

@@ -18,10 +18,11 @@ from fhirloom.catalog import (
 )
 from fhirloom.config import BuildConfig
 from fhirloom.operators import terminology
-from fhirloom.plans import analysis, consent, registry, release, staging
+from fhirloom.plans import analysis, consent, registry, release, resources, staging
 from fhirloom.plans import source_checks as checks
 from fhirloom.plans.extended import build_research_study_extended
 from fhirloom.plans.research_study import study_identifiers
+from fhirloom.sources.store import read_current
 
 CFG = BuildConfig()
 
@@ -200,3 +201,100 @@ def test_study_designs_become_extensions(spark, table, external_ids, prefixes):
         "s1": [(CFG.study_design_url, "case_control"), (CFG.study_design_url, "case_set")],
         "s2": [(CFG.associated_party_url, "kf")],
     }
+
+
+def test_staged_studies(table):
+    studies = table(STUDY.schema, {"study_id": "s1", "study_code": " C1", "study_short_name": "Ab"}, {"study_id": "s2"})
+    systems = staging.stage_research_study(studies, CFG.with_(system_prefix="urn:p", global_id_prefix="urn:g"))
+    assert rows_of(systems, "id", "study_id_system", "study_code_system", "study_short_name_system", "status") == expected(
+        ("s1", "urn:g/s1", "urn:p/ C1/researchstudy", "urn:p/Ab", "completed"),
+        ("s2", "urn:g/s2", None, None, "completed"),
+    )
+
+
+def test_any_type_as_text(spark):
+    rows = spark.sql("""
+        select 1 as `a.b`, 2e23 as x, true as y, date '2026-02-03' as z, ' é ' as t, cast(null as double) as n
+        union all select -7, 0.1, false, null, '', -2.5
+    """)
+    staged = staging.stage_all_as_text(rows)
+    assert staged.columns == rows.columns and {kind for _, kind in staged.dtypes} == {"string"}
+    found = staged.collect()
+    assert [float(r.x) for r in found] == [2e23, 0.1] and float(found[1].n) == -2.5 and found[0].n is None
+    assert [(r["a.b"], r.y, r.z, r.t) for r in found] == [("1", "true", "2026-02-03", " é "), ("-7", "false", None, "")]
+
+
+def test_release_sizes(table):
+    known = table(ACCESS_POLICY.schema, {"access_policy_id": "p1"}, {"access_policy_id": "p1"}, {"access_policy_id": "p2"})
+    study = {"study_id": "s1", "access_policy_id": "p1"}
+    studies = table(STUDY.schema, study, study, {"study_id": "s2", "access_policy_id": "p1"}, {"study_id": "s3"})
+    subjects = table(SUBJECT.schema, {"subject_id": "a", "access_policy_id": "p3"}, {"subject_id": "b"})
+    samples = table(BIOSAMPLE.schema, *[{"sample_id": "x", "access_policy_id": "p1"}] * 2)
+    assert rows_of(release.policy_release_summary(known, studies, subjects, samples)) == expected(
+        ("p1", True, 2, 0, 2), ("p2", True, 0, 0, 0), ("p3", False, 0, 1, 0)
+    )
+
+
+def test_registry_problems(table):
+    def entry(position, prefix, program=None, pattern=None, system="urn:x"):
+        return {
+            "position": position, "class": "study", "curie_prefix": prefix,
+            "program": program, "value_pattern": pattern, "fhir_system": system,
+        }
+
+    entries = table(
+        CURIE_REGISTRY,
+        entry(1, "PX"), entry(2, " px ", "kf"), entry(3, "Px", "KF"), entry(4, "px", "kf"),
+        entry(5, "one", system="example.org"), entry(6, " ", "kf", "^a", "URN:"),
+        entry(7, "two", pattern="^b", system="HTTPS://x"), entry(8, "two"), entry(9, "two"),
+    )
+    assert rows_of(registry.check_curie_registry(entries)) == expected(
+        (1, "catch_all_not_last"), (2, "duplicate_entry"), (3, "unknown_program"), (4, "duplicate_entry"),
+        (5, "non_absolute_uri"), (6, "empty_prefix"), (6, "non_absolute_uri"),
+        (8, "duplicate_entry"), (8, "extra_catch_all"), (9, "duplicate_entry"), (9, "extra_catch_all"),
+    )
+
+
+def failures(report):
+    rows = report.collect()
+    assert all(r.passed == (r.failures == 0) for r in rows)
+    return {(r.model, r.column, r.check): r.failures for r in rows if r.failures}
+
+
+@pytest.fixture(scope="module")
+def repeated(table):
+    """Policies and studies with repeated and missing values: p1 three times, a study without any, two that share one."""
+    p1 = {"access_policy_id": "p1", "data_use_permission": "A:1"}
+    study = {"study_id": "s1", "study_code": "c", "study_title": "t", "study_description": "d", "access_policy_id": "p1"}
+    return (
+        table(ACCESS_POLICY.schema, p1, p1, {"access_policy_id": "p1"}, {"access_policy_id": "p2"}),
+        table(STUDY.schema, study, {**study, "study_id": "s2"}, {"study_id": "s3", "study_code": "c"}),
+    )
+
+
+def test_staging_model_failures(repeated):
+    assert failures(staging.staging_model_checks(*repeated, CFG)) == {
+        ("stg_consent", "id", "unique"): 1,
+        ("stg_consent", "access_policy_id", "unique"): 1,
+        ("stg_consent", "data_use_permission", "not_null"): 2,
+        ("stg_research_study", "title", "not_null"): 1,
+        ("stg_research_study", "description", "not_null"): 1,
+        ("stg_research_study", "access_policy_id", "not_null"): 1,
+        ("stg_research_study", "access_policy_id", "unique"): 1,
+    }
+
+
+def test_resource_table_failures(spark, table, repeated, code_map, external_ids, prefixes, tmp_path):
+    names = ("access_policy", "study", "harmony", "study_external_id", "prefix_fhir_systems")
+    tables = dict(zip(names, (*repeated, code_map, external_ids, prefixes)))
+    stored = resources.build_and_store(spark, tables, str(tmp_path / "resources"), CFG)
+    assert stored.count() == 7
+    assert failures(read_current(spark, str(tmp_path / "resources/_checks"))) == {
+        ("consent", "id", "unique"): 1,
+        ("consent", "access_policy_id", "unique"): 1,
+        ("researchstudy", "access_policy_id", "not_null"): 1,
+        ("researchstudy", "access_policy_id", "unique"): 1,
+        ("resource", "id", "unique"): 1,
+        ("resource", "id,resource_type", "unique_combination"): 1,
+        ("resource", "access_policy_id", "not_null"): 1,
+    }
