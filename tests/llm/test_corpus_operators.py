@@ -248,6 +248,35 @@ def test_search_opens_few_blocks():
     assert found.tolist() == [6390] and np.isfinite(scores).all()
 
 
+def test_search_in_rounds_finds_little_more_than_the_best(spark, monkeypatch):
+    # Made-up texts in many shards, most of them searched after the first round.
+    monkeypatch.setattr(search, "FIRST_SHARDS", 2)
+    draw = np.random.default_rng(4)
+    rows = [(i, " ".join(f"w{n}" for n in draw.zipf(1.3, 30) if n < 500)) for i in range(1200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(24, "doc_id")
+    wanted = search.search(frame, frame.where("doc_id % 50 = 0"), top=5).collect()
+    monkeypatch.setattr(search, "FIRST_SHARDS", 100)
+    assert sorted(wanted) == sorted(search.search(frame, frame.where("doc_id % 50 = 0"), top=5).collect())
+    index = search.build_index(frame)
+    monkeypatch.setattr(search, "FIRST_SHARDS", 2)
+    assert [part.count() for part in search._rounds(index)] == [2, 6, 16]
+
+
+def test_search_leaves_other_wordings_unopened(spark):
+    # Made-up texts in two vocabularies that share one word, in turns.
+    draw = np.random.default_rng(2)
+    rows = [(i, "both " + " ".join(f"{'ab'[i % 2]}{n}" for n in draw.integers(0, 40, 30))) for i in range(1280)]
+    row = search.build_index(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).toArrow().to_batches()[0]
+    shard = search.Shard(row.column("doc_ids")[0].values, search._arrays(row, 0), 31.0)
+    asked = [search._terms(text)[0] for _, text in rows[:100:2]]
+    ends = np.append(0, np.cumsum([len(t) for t in asked]))
+    query, docs, scores = shard.search_all(ends, np.concatenate(asked), np.ones(ends[-1]), 5, np.zeros(len(asked)))
+    assert len(shard.matrices) <= shard.blocks // 2 + 1
+    for q, terms in enumerate(asked):
+        alone = shard.search(terms, np.ones(len(terms)), 5)
+        assert docs[query == q].tolist() == alone[0].tolist() and scores[query == q].tolist() == alone[1].tolist()
+
+
 def test_archives_do_not_depend_on_partitions(spark, tmp_path):
     # Made-up pages, enough for many parts, one of them with a null id.
     pages = spark.range(40_000).selectExpr("nullif(id, 77) AS page_id", "concat('http://a.example/', id) AS url", "repeat(md5(cast(id % 30000 AS string)), 1 + id % 40) AS html")
