@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -120,12 +121,77 @@ def test_quality_counts():
     assert quality.text_counts("") == (0, 0, 0, 0, 0)
 
 
-def test_model_probabilities_sum_to_one():
-    codes, counts = np.unique(np.random.default_rng(1).integers(0, 1 << 24, 3000).astype(np.int32) & 0x0C30C3, return_counts=True)
-    levels = quality.fit(codes, counts)
-    for context in (int(codes[0]) >> 6, 12345):
-        following = (context << 6) + np.arange(64, dtype=np.int32)
-        assert abs(np.exp2(quality.log2_probability(levels, following)).sum() - 1) < 1e-9
+def plain_probability(counts, discounts, gram):
+    """Kneser-Ney probability of the last byte of ``gram`` after the others, straight from the counts of the longest n-grams."""
+    if not gram:
+        return 1 / 256
+    tails = {}
+    for longest, times in counts.items():
+        tails.setdefault(longest[-len(gram) :], {})[longest[-len(gram) - 1 :]] = times
+    times = {tail: sum(found.values()) if len(gram) == quality.ORDER else len(found) for tail, found in tails.items()}
+    same = [n for tail, n in times.items() if tail[:-1] == gram[:-1]]
+    below = plain_probability(counts, discounts, gram[1:])
+    if not same:
+        return below
+    off = discounts[len(gram) - 1]
+    n = times.get(gram, 0)
+    return (n - off[min(n, 3)] + sum(off[min(k, 3)] for k in same) * below) / sum(same)
+
+
+def counted(texts):
+    size = quality.ORDER
+    return Counter(t[i : i + size] for t in map(str.encode, texts) for i in range(len(t) - size + 1))
+
+
+def as_table(spark, counts):
+    return spark.createDataFrame([(int.from_bytes(gram), n) for gram, n in counts.items()], "code long, n long")
+
+
+def test_model_probabilities_sum_to_one(spark):
+    counts = counted([prose(1, 300), prose(2, 300)])
+    levels = [{r.code: r for r in level.collect()} for level in quality.fit(as_table(spark, counts))]
+    rests = [{code >> 8: r.rest for code, r in level.items()} for level in levels]
+
+    def probability(code, n):
+        if n == 0:
+            return 1 / 256
+        code &= (1 << 8 * n) - 1
+        if code in levels[n - 1]:
+            return levels[n - 1][code].p
+        return rests[n - 1].get(code >> 8, 1.0) * probability(code, n - 1)
+
+    for context in (int.from_bytes(next(iter(counts))[:-1]), 12345):
+        assert abs(sum(probability(context << 8 | last, quality.ORDER) for last in range(256)) - 1) < 1e-9
+
+
+def test_perplexity_is_that_of_all_other_occurrences(spark):
+    texts = ["Ab ab AB ab, été", "ab ab ab ét", "Zz ab", "ab ab ab ét", "abc", None]
+    counts = counted({t for t in texts if t})
+    levels = quality.fit(as_table(spark, counts))
+    assert levels[-1].count() == len(counts)
+    tables = [counts]
+    for _ in range(quality.ORDER - 1):
+        tables.insert(0, Counter(g[1:] for g in tables[0]))
+    discounts = []
+    for table in tables:
+        of = [max(1, list(table.values()).count(k)) for k in (1, 2, 3, 4)]
+        share = of[0] / (of[0] + 2 * of[1])
+        discounts.append([0.0] + [min(max(k - (k + 1) * share * of[k] / of[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)])
+    rows = quality.measure(spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string"))
+    found = {r.doc_id: r.log_perplexity for r in rows.collect()}
+    assert found.keys() == set(range(6)) and found[4] is None and found[5] is None
+    for i, text in enumerate(texts[:4]):
+        grams = list(counted([text]).elements())
+        expected = -sum(np.log2(plain_probability(+(counts - Counter([g])), discounts, g)) for g in grams) / len(grams)
+        assert abs(found[i] - expected) < 1e-5
+
+
+def test_groups_of_texts_do_not_change_the_perplexity(spark, documents):
+    found = [
+        sorted((r.doc_id, r.n_words, round(r.log_perplexity or 0, 6)) for r in quality.measure(documents, size).collect())
+        for size in (quality.GROUP_BYTES, 20_000)
+    ]
+    assert found[0] == found[1] and len(found[0]) == documents.count()
 
 
 def test_noise_is_rejected_and_prose_is_kept(spark):
