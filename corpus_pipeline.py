@@ -32,13 +32,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, so that sources meet their target weights."""
+    """Documents as often as the mix takes them, each with its place, so that sources meet their target weights throughout."""
     return mixing.mixed_documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document with its language and source, and digests that prove they decode to its text."""
-    named = docs.select(F.struct("doc_id", "lang", "source").alias("doc_id"), "text")
+    """Token ids of every document with its language, source and place in the mix, and digests that prove they decode to its text."""
+    named = docs.select(F.struct("doc_id", "lang", "source", "slot").alias("doc_id"), "text")
     encoded = tokens.round_trip(named, keep_ids=True)
     return encoded.select("doc_id.*", *[c for c in encoded.columns if c != "doc_id"])
 
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``.
+    """Apply all stages to the documents in ``sf_dir``; the result is to be read in the order of ``slot``.
 
     Stages that an earlier run on ``root`` completed are read, not repeated; a new
     corpus needs a new folder, which a run without ``root`` makes for itself.

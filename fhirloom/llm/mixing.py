@@ -140,7 +140,11 @@ def mixed_sizes(documents: DataFrame) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents of the mix, one row for each time one is taken, with the input's columns.
+    """The documents of the mix, one row for each time one is taken, with the input's columns and ``slot``.
+
+    ``slot`` is where in the mix the document begins. Read in that order, every
+    stretch of the mix has its sources near their target weights. Short documents
+    may begin in the same slot. An input column named ``slot`` is replaced.
 
     A document at the end of a source's last round may be taken in part; it then
     keeps that many words from its start, with the white space between them.
@@ -148,25 +152,26 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     ``doc_id`` and text keep all their takes but share one row's other columns.
     """
     uses, members = mix(documents)
-    takes = uses.groupBy("row_key", "epoch").agg(F.sum("words").alias("words"))
+    takes = uses.groupBy("row_key", "epoch").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
     per_text = (
         members.join(takes, "row_key")
         .groupBy(F.col("doc_id").alias("_doc_id"), "text_key")
-        .agg(F.max("size").alias("_size"), F.collect_list("words").alias("_takes"))
+        .agg(F.max("size").alias("_size"), F.collect_list(F.struct("words", "slot")).alias("_takes"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("text_key"))
     taken = (
         documents.join(per_text, same)
         .dropDuplicates(["_doc_id", "text_key"])
-        .withColumn("_words", F.explode("_takes"))
+        .withColumn("_take", F.explode("_takes"))
     )
     gap, word = r"[\x20\x09-\x0D]", WORD
-    start = F.regexp_substr("text", F.concat(F.lit(f"^(?:{gap}*+{word}+){{"), F.col("_words"), F.lit("}+")))
-    text = F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(start)
+    start = F.regexp_substr("text", F.concat(F.lit(f"^(?:{gap}*+{word}+){{"), F.col("_take.words"), F.lit("}+")))
+    text = F.when(F.col("_take.words") == F.col("_size"), F.col("text")).otherwise(start)
     columns = {"text": text}
     if "n_chars" in documents.columns:
         columns["n_chars"] = F.length(text).cast(documents.schema["n_chars"].dataType)
-    return taken.select(*[columns.get(c, F.col(c)).alias(c) for c in documents.columns])
+    kept = [columns.get(c, F.col(c)).alias(c) for c in documents.columns if c != "slot"]
+    return taken.select(*kept, F.col("_take.slot").alias("slot"))
 
 
 def mix_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:

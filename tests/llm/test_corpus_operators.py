@@ -48,7 +48,7 @@ def test_mix_meets_its_targets(documents, no_documents, texts):
     assert all(abs(taken[s] - t) <= 8 * mixing.BLOCK_WORDS for s, t in target.items())
     assert sorted(rows) == sorted(mixing.mixed_sizes(documents.repartition(5)).collect())
     mixed = mixing.mixed_documents(documents)
-    assert mixed.columns == documents.columns
+    assert mixed.columns == [*documents.columns, "slot"]
     words = Counter()
     for r in mixed.collect():
         words[r.doc_id] += len(r.text.encode().split())
@@ -60,6 +60,25 @@ def test_mix_meets_its_targets(documents, no_documents, texts):
     assert mixing.mixed_sizes(no_documents).collect() == [] and mixing.mixed_documents(no_documents).collect() == []
 
 
+def test_every_stretch_of_the_mix_meets_the_weights(spark):
+    # Made-up texts of three sources, the first of which is taken more than once.
+    sizes = {"a": 40, "b": 160, "c": 400}
+    rows = [(f"{s}{i}", prose(i, 33 + i % 50), s) for s, n in sizes.items() for i in range(n)]
+    frame = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    mixed = mixing.mixed_documents(frame).orderBy("slot").collect()
+    words = [(r.source, len(r.text.encode().split())) for r in mixed]
+    total = Counter()
+    for source, n in words:
+        total[source] += n
+    so_far = Counter()
+    for source, n in words:
+        so_far[source] += n
+        done = so_far.total() / total.total()
+        assert all(abs(so_far[s] - done * total[s]) <= 8 * mixing.BLOCK_WORDS for s in sizes)
+    assert len({r.slot for r in mixed}) == len(mixed)
+    assert sorted(mixed) == sorted(mixing.mixed_documents(frame.repartition(7)).collect())
+
+
 def _classes(values: dict, linked) -> dict:
     found = {}
     for i in sorted(values):
@@ -184,11 +203,11 @@ def test_archives_read_back_as_written(spark, tmp_path):
 
 def test_pipeline_stages_keep_the_columns(spark, documents, sf_small):
     docs = documents
-    for _, stage in corpus_pipeline.STAGES[:-1]:
+    for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf_small)
-        assert docs.columns == documents.columns
+        assert docs.columns == documents.columns + ["slot"] * (name == "mixing")
     result = corpus_pipeline.run(spark, sf_small).collect()
-    assert result and all(r.n_tokens == len(r.ids) for r in result)
+    assert result and all(r.n_tokens == len(r.ids) and r.slot >= 0 for r in result)
     known = {(r.doc_id, r.lang, r.source) for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
     assert {(r.doc_id, r.lang, r.source) for r in result} <= known
 
